@@ -105,13 +105,13 @@ def exact_text_known(df: DataFrame, column: str, dictionary: DataFrame, dict_col
     """
     codes = (
         dictionary.where(F.col(dict_column).isNotNull())
-        .select(F.col(dict_column).alias("_known_code"))
+        .select(F.col(dict_column).alias("_dict_code"))
         .distinct()
-        .withColumn("_known", F.lit(True))
+        .withColumn("_dict_hit", F.lit(True))
     )
-    joined = df.join(broadcast_if_small(codes), F.col(column) == F.col("_known_code"), "left")
-    flag = F.when(F.col(column).isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(F.col("_known"), F.lit(False)))
-    return joined.withColumn(name, flag).drop("_known_code", "_known")
+    joined = df.join(broadcast_if_small(codes), F.col(column) == F.col("_dict_code"), "left")
+    flag = F.when(F.col(column).isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(F.col("_dict_hit"), F.lit(False)))
+    return joined.withColumn(name, flag).drop("_dict_code", "_dict_hit")
 
 
 def utc_days(first: dt.date, last: dt.date) -> list[dt.date]:

@@ -1,0 +1 @@
+"""Writers whose reruns replace their own partitions and nothing else."""

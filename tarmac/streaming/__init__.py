@@ -1,0 +1 @@
+"""Structured Streaming versions of the fact-table and landing-area jobs."""
