@@ -10,6 +10,7 @@ that came out empty are then overwritten with an empty leaf explicitly.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,31 +48,26 @@ def write_day_partitions(
     ``day_column``) and only the columns of ``schema``.  Days of ``days`` that
     have no rows are replaced by an empty leaf; other days are untouched.
     """
+    from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
     from tarmac.functions.time import day_key, month_key
 
     spark = df.sparkSession
     keyed = df.withColumn("month", month_key(day_column)).withColumn("day", day_key(day_column))
+    # The days that received rows are gathered while writing (one pass).
+    seen = Observation(f"written_days_{uuid.uuid4().hex[:8]}")
+    observed = keyed.observe(seen, F.collect_set("day").alias("days"))
     (
-        keyed.repartition("month", "day")
+        observed.repartition("month", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "day")
         .parquet(root)
     )
-    wanted = sorted(set(days))
-    if not wanted:
-        return
-    present = {
-        r["day"]
-        for r in read_day_range(spark, root, schema, wanted[0], wanted[-1])
-        .select("day")
-        .distinct()
-        .collect()
-    }
+    present = set(seen.get.get("days") or [])
     empty = spark.createDataFrame([], schema)
-    for d in wanted:
+    for d in sorted(set(days)):
         if _day(d) not in present:
             overwrite_leaf(empty, day_leaf(root, d))
 
