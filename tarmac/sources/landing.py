@@ -174,6 +174,31 @@ def _unique_names(names: Column) -> Column:
     return F.transform(names, rename)
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Spread a batch input of few partitions over the cluster's task slots.
+
+    A small object table may arrive as one Parquet row group, i.e. one task.
+    Large inputs already have many partitions and are left as they are, so
+    no body is shuffled at scale; streams are planned per micro-batch.
+    """
+    if files.isStreaming:
+        return files
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= slots:
+        return files
+    return files.repartition(slots, F.col("object_key"))
+
+
+def _barrier(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    """Compute ``exprs`` once per row behind a generator.
+
+    Catalyst does not push filters below a generator's output, so a later
+    filter on a parsed column cannot inline (and re-run) the parse.
+    """
+    packed = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Parse each file's body once; one row per file.
 
@@ -182,19 +207,20 @@ def parse_files(files: DataFrame) -> DataFrame:
     texts), ``records`` (the number of records) and ``has_overlong_row``.
     The body itself is dropped.
     """
-    lines = split_lines(F.col("body"))
-    parsed = files.withColumn("_lines", lines).withColumn(
-        "header", F.when(F.size("_lines") > 0, split_fields(F.col("_lines")[0])).otherwise(F.array().cast("array<string>"))
-    )
-    parsed = parsed.withColumn(
-        "rows", F.transform(F.slice(F.col("_lines"), 2, 1 << 30), split_fields)
+    keep = [c for c in files.columns if c != "body"]
+    tokenized = _barrier(_spread(files), keep, _lines=split_lines(F.col("body")))
+    lines = F.col("_lines")
+    parsed = _barrier(
+        tokenized,
+        keep,
+        header=F.when(F.size(lines) > 0, split_fields(lines[0])).otherwise(F.array().cast("array<string>")),
+        rows=F.transform(F.slice(lines, 2, 1 << 30), split_fields),
     )
-    header_size = F.size("header")
+    widest = F.coalesce(F.array_max(F.transform("rows", lambda r: F.size(r))), F.lit(0))
     return (
-        parsed.drop("_lines", "body")
-        .withColumn("columns", _unique_names(F.col("header")))
+        parsed.withColumn("columns", _unique_names(F.col("header")))
         .withColumn("records", F.size("rows").cast("long"))
-        .withColumn("has_overlong_row", F.exists("rows", lambda r: F.size(r) > header_size))
+        .withColumn("has_overlong_row", widest > F.size("header"))
     )
 
 
