@@ -145,6 +145,19 @@ def landing_file_listing(spark: SparkSession, tables_dir: str, root: str = DEFAU
     )
 
 
+def file_listing(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Every object under the landing root, recursively, whatever its kind.
+
+    The raw listing a landing job starts from: key, folder, file name, folder
+    day, size and upload time, with ``is_landing_csv`` telling which objects the
+    day jobs read (the others carry their ``skip_reason``).
+    """
+    listing = object_listing(_objects(spark, tables_dir), root)
+    return listing.where(F.col("folder").isNotNull()).select(
+        "object_key", "folder", "file_name", "ds", "size_bytes", "last_modified", "is_landing_csv", "skip_reason"
+    )
+
+
 def day_file_listing(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, root: str = DEFAULT_ROOT) -> DataFrame:
     """One day's files (that folder only) with the greatest key marked latest."""
     d = as_date(day)

@@ -38,6 +38,7 @@ CASES = [
     (mart.mart_reconciliation, "mart_reconciliation"),
     (mart.region_daily_status_counts, "region_daily_status_counts"),
     (mart.airport_type_daily_counts, "airport_type_daily_counts"),
+    (landing.file_listing, "file_listing"),
     (landing.landing_file_listing, "landing_file_listing"),
     (landing.day_file_listing, "day_file_listing"),
     (landing.latest_file_per_day, "latest_file_per_day"),
