@@ -99,9 +99,19 @@ def _collect_schemas(schemas: DataFrame, key: str | None) -> dict:
 
 
 def compact_day(
-    spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, out_root: str | None = None, root: str = DEFAULT_ROOT
+    spark: SparkSession,
+    tables_dir: str,
+    day=DEFAULT_DAY,
+    out_root: str | None = None,
+    root: str = DEFAULT_ROOT,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """Merge one day's landing CSV files into ``<out_root>/ds=<day>/`` as Parquet."""
+    """Merge one day's landing CSV files into ``<out_root>/ds=<day>/`` as Parquet.
+
+    ``max_files`` (e.g. 1 for a single file a day) repartitions the day's rows
+    before writing; by default each task writes its own part file, keeping the
+    write parallel.
+    """
     d = as_date(day)
     out = out_root or output_root(spark, "landing_daily")
     parsed = parse_files(_day_files(_files(spark, tables_dir, root), d)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -110,6 +120,8 @@ def compact_day(
         records = explode_records(parsed)
         schema = _collect_schemas(_schemas(parsed, records, []), None).get(None, [])
         typed = records.select(*_typed_select(schema))
+        if max_files:
+            typed = typed.repartition(max_files)
         typed.write.mode("overwrite").parquet(f"{out.rstrip('/')}/ds={d.isoformat()}")
         stats = parsed.agg(F.count(F.lit(1)).alias("files"), F.sum("records").alias("records")).first()
     finally:

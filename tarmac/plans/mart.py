@@ -101,9 +101,17 @@ def dictionary_extract(airports: DataFrame) -> DataFrame:
     return airports.select(*DICTIONARY_COLUMNS)
 
 
-def enrich_counts(counts: DataFrame, dictionary: DataFrame, match_nulls: bool = True) -> DataFrame:
-    """Join status groups to every dictionary row with the same code; mart column order."""
-    joined = dimension_join(counts, dictionary, "departure_airport", "iata_code", match_nulls=match_nulls)
+def enrich_counts(
+    counts: DataFrame, dictionary: DataFrame, match_nulls: bool = True, broadcast: bool | None = None
+) -> DataFrame:
+    """Join status groups to every dictionary row with the same code; mart column order.
+
+    ``broadcast`` None measures the dictionary first; True or False skips the
+    measurement when the caller already knows its size.
+    """
+    joined = dimension_join(
+        counts, dictionary, "departure_airport", "iata_code", match_nulls=match_nulls, broadcast=broadcast
+    )
     return joined.select(*[counts[c] if c in counts.columns else dictionary[c] for c in MART_COLUMNS])
 
 

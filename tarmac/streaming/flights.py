@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.time import epoch_micros, next_utc_midnight_micros, ntz_literal, utc_date
+from tarmac.operators.core import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, measured_size
 from tarmac.plans.mart import MART_COLUMNS, MART_SCHEMA, enrich_counts
 from tarmac.sinks.partitions import write_day_partitions
 from tarmac.sinks.upsert import read_partitioned, upsert_day_partitions
@@ -171,6 +172,9 @@ def status_mart(
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     dictionary = dictionary.select(*DICTIONARY_COLUMNS)
+    # Measured once when the query starts, not in every micro-batch.
+    small = measured_size(dictionary)
+    small_enough = small[0] <= BROADCAST_MAX_ROWS and small[1] <= BROADCAST_MAX_BYTES
     counts_schema = "observation_dt date, departure_airport string, status string, cnt bigint, part_day date"
 
     def publish(batch: DataFrame, _epoch: int) -> None:
@@ -182,7 +186,7 @@ def status_mart(
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         stored = spark.read.schema(counts_schema).parquet(counts_root).where(F.col("part_day").isin(*days))
         day_counts = stored.drop("part_day").withColumn("loaded_dttm", ntz_literal(loaded_at))
-        rows = enrich_counts(day_counts, dictionary).select(*MART_COLUMNS)
+        rows = enrich_counts(day_counts, dictionary, broadcast=small_enough).select(*MART_COLUMNS)
         write_day_partitions(rows, mart_root, days, "observation_dt", MART_SCHEMA)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)

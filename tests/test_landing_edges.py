@@ -200,3 +200,36 @@ def test_skipped_objects_reasons(spark, scratch):
         "2024-01-15/empty.csv": "empty",
         "2024-01-15_old/a.csv": "no_day_folder",
     }
+
+
+def test_landing_area_read_from_files_matches_object_table(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tarmac.sources import landing as source
+
+    objects = {
+        ROOT + "2024-01-15/a.csv": 'x,y\n1,"p,q"\n2,\n',
+        ROOT + "2024-01-15/sub/b.csv": "x\n3",
+        ROOT + "2024-01-16/c.csv": "x\r\n4\r\n",
+        ROOT + "2024-01-16/notes.txt": "hello",
+    }
+    base = os.path.join(scratch, f"area-{uuid.uuid4().hex[:6]}")
+    for key, body in objects.items():
+        path = os.path.join(base, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    area = source.landing_objects_from_files(spark, base)
+    got = {r["object_key"]: (r["body"], r["size_bytes"]) for r in area.collect()}
+    assert got == {k: (v, len(v.encode())) for k, v in objects.items()}
+    listing = {r["object_key"]: r["ds"] for r in source.landing_csv_files(area).collect()}
+    assert listing == {ROOT + "2024-01-15/a.csv": dt.date(2024, 1, 15), ROOT + "2024-01-15/sub/b.csv": None, ROOT + "2024-01-16/c.csv": dt.date(2024, 1, 16)}
+    parsed = source.parse_files(source.landing_csv_files(area)).where(F.col("object_key").endswith("a.csv")).first()
+    assert [list(r) for r in parsed["rows"]] == [["1", "p,q"], ["2", ""]]
+
+
+def test_single_file_day_compaction(spark, scratch):
+    folder = make_tables(scratch, DRIFT)
+    out = os.path.join(scratch, f"daily-{uuid.uuid4().hex[:6]}")
+    landing_outputs.compact_day(spark, folder, "2024-01-15", out_root=out, max_files=1)
+    assert len(glob.glob(os.path.join(out, "ds=2024-01-15", "*.parquet"))) == 1
