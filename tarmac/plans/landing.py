@@ -79,7 +79,7 @@ def _day_files(files: DataFrame, day: dt.date) -> DataFrame:
 
 
 def _check_readable(parsed: DataFrame, what: str) -> None:
-    """Raise unless ``parsed`` has files and none has an overlong record."""
+    """Raise unless ``parsed`` has files and none has an overlong record (one aggregate)."""
     row = parsed.agg(
         F.count(F.lit(1)).alias("files"),
         F.count(F.when(F.col("has_overlong_row"), True)).alias("bad"),
@@ -94,6 +94,23 @@ def _check_readable(parsed: DataFrame, what: str) -> None:
         )
 
 
+def _require_files(files: DataFrame, what: str) -> None:
+    """Raise when there is no file; reads listing columns only (no body)."""
+    if files.select("object_key").limit(1).count() == 0:
+        raise LandingError(f"no landing CSV file for {what}")
+
+
+def _fail_on_overlong(parsed: DataFrame, what: str) -> DataFrame:
+    """Fail the job, when it runs, at the first file with an overlong record.
+
+    The check rides along the single parsing pass instead of a separate one.
+    """
+    message = F.concat(
+        F.lit(f"landing file for {what} has a record with more fields than the header: "), F.col("object_key")
+    )
+    return parsed.where(~F.col("has_overlong_row") | F.raise_error(message).isNull())
+
+
 def _latest_key(files: DataFrame, what: str) -> str:
     key = files.agg(F.max("object_key").alias("k")).first()["k"]
     if key is None:
@@ -212,8 +229,7 @@ def recompact_late_days(spark: SparkSession, tables_dir: str, root: str = DEFAUL
 
 
 def _inspect(parsed: DataFrame, what: str) -> DataFrame:
-    _check_readable(parsed, what)
-    return parsed.select(
+    return _fail_on_overlong(parsed, what).select(
         "object_key",
         "file_name",
         "records",
@@ -242,16 +258,18 @@ def parse_landing_file(spark: SparkSession, tables_dir: str, object_key: str | N
     files = _files(spark, tables_dir, root)
     if object_key is None:
         object_key = _latest_key(_day_files(files, DEFAULT_DAY), DEFAULT_DAY.isoformat())
-    parsed = parse_files(files.where(F.col("object_key") == object_key))
-    _check_readable(parsed, object_key)
+    chosen = files.where(F.col("object_key") == object_key)
+    _require_files(chosen, object_key)
+    parsed = _fail_on_overlong(parse_files(chosen), object_key)
     return explode_records(parsed).select("object_key", "record_no", "fields")
 
 
 def day_records_by_name(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, root: str = DEFAULT_ROOT) -> DataFrame:
     """All records of one day's files aligned by column name, with source lineage."""
     d = as_date(day)
-    parsed = parse_files(_day_files(_files(spark, tables_dir, root), d))
-    _check_readable(parsed, d.isoformat())
+    day_files = _day_files(_files(spark, tables_dir, root), d)
+    _require_files(day_files, d.isoformat())
+    parsed = _fail_on_overlong(parse_files(day_files), d.isoformat())
     return explode_records(parsed).select(
         F.lit(d).alias("ds"), "object_key", "file_name", "record_no", "fields"
     )

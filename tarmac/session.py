@@ -51,17 +51,3 @@ def fresh_checkpoint(spark: SparkSession, name: str) -> str:
     """A new checkpoint folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder; return it.
-
-    The cluster's ``spark.checkpoint.dir`` is used as is.  Only when the
-    session has none is the :func:`checkpoint_root` fallback installed.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    sc.setCheckpointDir(root)
-    return root

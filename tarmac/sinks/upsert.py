@@ -1,15 +1,12 @@
-"""Idempotent upserts of streaming micro-batches into day-partitioned Parquet.
+"""Idempotent change logs for streaming micro-batches in update mode.
 
 Structured Streaming's update mode emits, per micro-batch, the groups whose
-aggregate changed, each with its full current value.  Writing them is a
-replace-by-key: for the day partitions the batch touches, keep the stored
-rows whose key is not in the batch, add the batch rows, and overwrite those
-partitions only (dynamic partition overwrite).  Replaying a micro-batch after
-a failure writes the same result again, so the sink is exactly-once together
-with the query's checkpoint.
-
-The merged partitions are checkpointed (reliable storage, lineage cut) before
-they overwrite the partitions they were read from.
+aggregate changed, each with its full current value.  Each micro-batch is
+written as its own ``part_day=<day>/epoch=<batch id>`` partitions with dynamic
+partition overwrite: one write job, nothing read back, and a replayed
+micro-batch (after a failure) rewrites exactly its own partitions.  The current
+value of a key is the one from its greatest epoch, which readers take with
+``max_by`` (a partial aggregation), pruning to the days they need.
 """
 
 from __future__ import annotations
@@ -18,44 +15,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from tarmac.session import ensure_checkpoint_dir
-
 PART = "part_day"
+EPOCH = "epoch"
 
 
-def read_partitioned(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    """The stored table, or None when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(root)
-    except AnalysisException:
-        return None
-
-
-def upsert_day_partitions(batch: DataFrame, root: str, keys: Sequence[str], day: Column) -> None:
-    """Replace-by-key upsert of ``batch`` into ``root``, partitioned by ``day`` (a DATE expression)."""
-    spark = batch.sparkSession
-    incoming = batch.withColumn(PART, day.cast("date"))
-    stored = read_partitioned(spark, root, incoming.schema)
-    if stored is not None:
-        touched = incoming.select(PART).distinct()
-        old = stored.join(F.broadcast(touched), PART, "left_semi")
-        kept = old.join(incoming.select(*keys, PART), [*[old[k].eqNullSafe(incoming[k]) for k in keys], old[PART] == incoming[PART]], "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+def append_changes(batch: DataFrame, root: str, epoch_id: int, day: Column) -> None:
+    """Write one micro-batch's changed groups as its own (day, epoch) partitions."""
     (
-        merged.repartition(PART)
+        batch.withColumn(PART, day.cast("date"))
+        .withColumn(EPOCH, F.lit(int(epoch_id)).cast("long"))
+        .repartition(PART)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
+        .partitionBy(PART, EPOCH)
         .parquet(root)
     )
 
 
+def latest_values(
+    spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], days: Sequence | None = None
+) -> DataFrame:
+    """The current row of every key: the one written by the greatest epoch.
+
+    ``schema`` is the batch schema (without the partition columns).  ``days``
+    restricts the read to those ``part_day`` partitions.
+    """
+    full = StructType(list(schema.fields) + [StructField(PART, DateType()), StructField(EPOCH, LongType())])
+    try:
+        log = spark.read.schema(full).parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    if days is not None:
+        log = log.where(F.col(PART).isin(*days))
+    values = [c for c in schema.names if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values]).select(*schema.names)
+
+
 def overwrite_snapshot(batch: DataFrame, root: str) -> None:
     """Replace the whole stored result with a complete-mode micro-batch."""
     batch.write.mode("overwrite").parquet(root)

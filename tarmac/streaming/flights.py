@@ -16,6 +16,9 @@ checkpoint neither loses nor double-counts rows.
   watermark on ``recorded_at`` (copies share it).
 * :func:`status_mart` - keeps the mart current: counts per (day, airport,
   status) in state, and each micro-batch rewrites whole the days it touched.
+
+Changed groups are kept as an idempotent change log (:mod:`tarmac.sinks.upsert`):
+one write per micro-batch, the current value of a key being its latest epoch's.
 """
 
 from __future__ import annotations
@@ -30,12 +33,24 @@ from tarmac.functions.time import epoch_micros, next_utc_midnight_micros, ntz_li
 from tarmac.operators.core import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, measured_size
 from tarmac.plans.mart import MART_COLUMNS, MART_SCHEMA, enrich_counts
 from tarmac.sinks.partitions import write_day_partitions
-from tarmac.sinks.upsert import read_partitioned, upsert_day_partitions
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+
+from tarmac.sinks.upsert import append_changes, latest_values
 from tarmac.sources.tables import DICTIONARY_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 DAILY_WINDOW_KEYS = ("window_start", "departure_airport", "status")
 DAY_KEYS = ("observation_dt", "departure_airport", "status")
 
+_GROUP = [StructField("departure_airport", StringType()), StructField("status", StringType())]
+_CNT = [StructField("cnt", LongType())]
+DAILY_WINDOW_SCHEMA = StructType(
+    [StructField("window_start", TimestampType()), StructField("window_end", TimestampType()), *_GROUP, *_CNT]
+)
+PARTIAL_SCHEMA = StructType(
+    [StructField("arrival_day", TimestampType()), StructField("observation_dt", DateType()), *_GROUP, *_CNT]
+)
+DAY_COUNT_SCHEMA = StructType([StructField("observation_dt", DateType()), *_GROUP, *_CNT])
+
 
 def flights_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flight rows from Parquet files arriving under ``path`` (oldest files first)."""
@@ -72,17 +87,16 @@ def daily_window_aggregate(stream: DataFrame) -> DataFrame:
 def daily_window_counts(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain daily window counts in ``out_root`` (day-partitioned Parquet)."""
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        upsert_day_partitions(batch, out_root, DAILY_WINDOW_KEYS, utc_date("window_start"))
+    def log(batch: DataFrame, epoch: int) -> None:
+        append_changes(batch, out_root, epoch, utc_date("window_start"))
 
-    writer = daily_window_aggregate(stream).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = daily_window_aggregate(stream).writeStream.outputMode("update").foreachBatch(log)
     return _start(writer, checkpoint, trigger)
 
 
 def read_daily_window_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = "window_start timestamp, window_end timestamp, departure_airport string, status string, cnt bigint, part_day date"
-    stored = read_partitioned(spark, out_root, schema)
-    return stored.drop("part_day") if stored is not None else spark.createDataFrame([], schema).drop("part_day")
+    """Current count of every (window, airport, status)."""
+    return latest_values(spark, out_root, DAILY_WINDOW_SCHEMA, DAILY_WINDOW_KEYS)
 
 
 # ------------------------------------------------------ watermarked days
@@ -117,20 +131,17 @@ def watermarked_daily_counts(
 ) -> StreamingQuery:
     """Maintain the per-arrival-day partial counts of accepted rows in ``out_root``."""
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        upsert_day_partitions(batch, out_root, ("arrival_day", *DAY_KEYS), F.col("observation_dt"))
+    def log(batch: DataFrame, epoch: int) -> None:
+        append_changes(batch, out_root, epoch, F.col("observation_dt"))
 
-    writer = watermarked_partials(stream, grace, lateness).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = watermarked_partials(stream, grace, lateness).writeStream.outputMode("update").foreachBatch(log)
     return _start(writer, checkpoint, trigger)
 
 
 def read_watermarked_daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Final daily counts: the partial counts summed over arrival days."""
-    schema = "arrival_day timestamp, observation_dt date, departure_airport string, status string, cnt bigint, part_day date"
-    stored = read_partitioned(spark, out_root, schema)
-    if stored is None:
-        stored = spark.createDataFrame([], schema)
-    return stored.groupBy(*DAY_KEYS).agg(F.sum("cnt").cast("long").alias("cnt"))
+    """Final daily counts: the current partial counts summed over arrival days."""
+    partials = latest_values(spark, out_root, PARTIAL_SCHEMA, ("arrival_day", *DAY_KEYS))
+    return partials.groupBy(*DAY_KEYS).agg(F.sum("cnt").cast("long").alias("cnt"))
 
 
 # ------------------------------------------------------------------ dedup
@@ -175,17 +186,16 @@ def status_mart(
     # Measured once when the query starts, not in every micro-batch.
     small = measured_size(dictionary)
     small_enough = small[0] <= BROADCAST_MAX_ROWS and small[1] <= BROADCAST_MAX_BYTES
-    counts_schema = "observation_dt date, departure_airport string, status string, cnt bigint, part_day date"
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
+    def publish(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        upsert_day_partitions(batch, counts_root, DAY_KEYS, F.col("observation_dt"))
+        append_changes(batch, counts_root, epoch, F.col("observation_dt"))
         days = [r["observation_dt"] for r in batch.select("observation_dt").distinct().collect()]
         if not days:
             return
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        stored = spark.read.schema(counts_schema).parquet(counts_root).where(F.col("part_day").isin(*days))
-        day_counts = stored.drop("part_day").withColumn("loaded_dttm", ntz_literal(loaded_at))
+        current = latest_values(spark, counts_root, DAY_COUNT_SCHEMA, DAY_KEYS, days)
+        day_counts = current.withColumn("loaded_dttm", ntz_literal(loaded_at))
         rows = enrich_counts(day_counts, dictionary, broadcast=small_enough).select(*MART_COLUMNS)
         write_day_partitions(rows, mart_root, days, "observation_dt", MART_SCHEMA)
 

@@ -187,8 +187,8 @@ def _day_files(folder):
 def test_day_records_by_name(spark, folder):
     fs = _day_files(folder)
     if any(f["overlong"] for f in fs) or not fs:
-        with pytest.raises(landing.LandingError):
-            landing.day_records_by_name(spark, folder)
+        with pytest.raises(Exception, match="more fields than the header|no landing CSV file"):
+            landing.day_records_by_name(spark, folder).collect()
         return
     rows = [
         (DAY, f["object_key"], f["file_name"], i, ref.record_map(f["columns"], r))
@@ -202,8 +202,8 @@ def test_inspect_latest_files(spark, folder):
     fs = ref.files(folder)
     latest = max(fs, key=lambda f: f["object_key"])
     if latest["overlong"]:
-        with pytest.raises(landing.LandingError):
-            landing.inspect_latest_file(spark, folder)
+        with pytest.raises(Exception, match="more fields than the header"):
+            landing.inspect_latest_file(spark, folder).collect()
     else:
         want = [(latest["object_key"], latest["file_name"], len(latest["records"]),
                  [ref.record_map(latest["columns"], r) for r in latest["records"][:5]])]

@@ -102,8 +102,10 @@ def test_quoting_short_and_long_rows(spark, scratch):
     assert q == {1: {"a": "1", "b": 'say "hi", ok'}, 2: {"a": "2", "b": "l1\nl2"}, 3: {"a": "3", "b": None}}
     s = {r["record_no"]: r["fields"] for r in landing.parse_landing_file(spark, folder, ROOT + "2024-01-15/s.csv").collect()}
     assert s[2] == {"a": "3", "b": None}
+    with pytest.raises(Exception, match="more fields than the header"):
+        landing.parse_landing_file(spark, folder, ROOT + "2024-01-16/l.csv").collect()
     with pytest.raises(landing.LandingError):
-        landing.parse_landing_file(spark, folder, ROOT + "2024-01-16/l.csv")
+        landing.parse_landing_file(spark, folder, ROOT + "2024-01-16/missing.csv")
     bad = landing.landing_malformed_records(spark, folder).collect()
     assert {(r["object_key"].rsplit("/", 1)[-1], r["record_no"], r["kind"]) for r in bad} == {("s.csv", 2, "short"), ("l.csv", 2, "long")}
 
