@@ -118,17 +118,20 @@ def test_bom_crlf_and_blank_lines(spark, scratch):
 
 
 def test_csv_copy_keeps_spaces_and_doubles_quotes(spark, scratch):
-    body = 'k,v\n1," a "\n2,"q""r"\n3,""\n4,'
+    body = 'k,v\n1," a "\n2,"q""r"\n3,""\n4,\n5,"x,y"\n6,"l1\nl2"\n7,NA'
     name = "a b[1].csv"
     folder = make_tables(scratch, {ROOT + f"2024-01-15/{name}": body, ROOT + "2024-01-15/0.csv": "k\n9"})
     dest = os.path.join(scratch, f"copies-{uuid.uuid4().hex[:6]}")
     out = landing_outputs.copy_latest_file(spark, folder, "2024-01-15", dest_root=dest).first()
-    assert out["source_file"] == name and out["rows_written"] == 4
+    assert out["source_file"] == name and out["rows_written"] == 7
     files = glob.glob(os.path.join(dest, "ds=2024-01-15", "source_file=*", "*.csv"))
     assert len(files) == 1 and "a b" in files[0]
     text = open(files[0], encoding="utf-8").read()
-    assert text.splitlines() == ["k,v", "1, a ", '2,"q""r"', "3,", "4,"]
-    assert list(csv.reader(io.StringIO(text))) == [["k", "v"], ["1", " a "], ["2", 'q"r'], ["3", ""], ["4", ""]]
+    assert text.split("\n")[:5] == ["k,v", "1, a ", '2,"q""r"', "3,", "4,"]
+    assert '5,"x,y"' in text and '6,"l1\nl2"' in text and "\n7,\n" in text + "\n"
+    assert list(csv.reader(io.StringIO(text))) == [
+        ["k", "v"], ["1", " a "], ["2", 'q"r'], ["3", ""], ["4", ""], ["5", "x,y"], ["6", "l1\nl2"], ["7", ""]
+    ]
 
 
 def test_copy_replaces_only_its_file(spark, scratch):
