@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.time import as_date, date_start_micros, epoch_micros, utc_date, utc_hour_start
 from tarmac.operators.core import broadcast_if_small
 from tarmac.operators.csv_types import (
+    file_column_stats,
     infer_types,
     integer_or_null,
     iso_instant_text_to_instant,
@@ -181,16 +182,15 @@ def day_file_listing(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, root
     files = _day_files(_files(spark, tables_dir, root), d).select(
         "object_key", "file_name", "size_bytes", "last_modified"
     )
-    # The day's greatest key is a one-row aggregate, broadcast to every file row.
-    latest = files.agg(F.max("object_key").alias("_latest")).withColumn("_one", F.lit(1))
-    marked = files.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
-    return marked.select(
+    # The greatest key is one scalar (a partial aggregation over listing rows).
+    latest = files.agg(F.max("object_key").alias("k")).first()["k"]
+    return files.select(
         F.lit(d).alias("ds"),
         "object_key",
         "file_name",
         "size_bytes",
         "last_modified",
-        (F.col("object_key") == F.col("_latest")).alias("is_latest"),
+        (F.col("object_key") == F.lit(latest)).alias("is_latest") if latest is not None else F.lit(False).alias("is_latest"),
     )
 
 
@@ -293,26 +293,11 @@ def landing_header_variants(spark: SparkSession, tables_dir: str, root: str = DE
     ).select("header", F.col("columns").cast("int"), "files", "first_key", "last_key", "first_ds", "last_ds")
 
 
-def _column_values(records: DataFrame, keys: list[str]) -> DataFrame:
-    return records.select(*keys, F.explode("fields").alias("column_name", "value"))
-
-
-def _column_files(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    return parsed.select(*keys, "object_key", F.explode(F.array_distinct("columns")).alias("column_name"))
-
-
 def landing_column_types(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """One inferred type per column name across all readable landing files."""
     parsed = parse_files(_files(spark, tables_dir, root)).where(~F.col("has_overlong_row"))
-    files = _column_files(parsed, []).groupBy("column_name").agg(F.count(F.lit(1)).alias("files"))
-    types = infer_types(_column_values(explode_records(parsed), []), [])
-    joined = files.join(types, "column_name", "left")
-    return joined.select(
-        "column_name",
-        "files",
-        F.coalesce(F.col("values"), F.lit(0)).cast("long").alias("values"),
-        F.coalesce(F.col("inferred_type"), F.lit("string")).alias("inferred_type"),
-    )
+    types = infer_types(file_column_stats(parsed, []), [])
+    return types.select("column_name", "files", "values", "inferred_type")
 
 
 def landing_malformed_records(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:

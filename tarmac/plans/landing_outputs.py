@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 )
 
 from tarmac.functions.time import as_date
-from tarmac.operators.csv_types import SPARK_TYPES, infer_types, typed_value
+from tarmac.operators.csv_types import SPARK_TYPES, file_column_stats, infer_types, typed_value
 from tarmac.plans.landing import DEFAULT_DAY, LandingError, _check_readable, _day_files, _files, _latest_key
 from tarmac.session import output_root
 from tarmac.sources.landing import DEFAULT_ROOT, explode_records, parse_files
@@ -59,23 +59,10 @@ COMPACT_SUMMARY = StructType(
 )
 
 
-def _column_order(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    """First appearance of each header name per key: (least object_key, position)."""
-    cells = parsed.select(*keys, "object_key", F.posexplode("columns").alias("_pos", "column_name"))
-    return cells.groupBy(*keys, "column_name").agg(F.min(F.struct("object_key", "_pos")).alias("_first"))
-
-
-def _schemas(parsed: DataFrame, records: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and column: inferred type and order of first appearance."""
-    values = records.select(*keys, F.explode("fields").alias("column_name", "value"))
-    types = infer_types(values, keys)
-    order = _column_order(parsed, keys)
-    return order.join(types, [*keys, "column_name"], "left").select(
-        *keys,
-        "column_name",
-        F.coalesce(F.col("inferred_type"), F.lit("string")).alias("inferred_type"),
-        "_first",
-    )
+def _schemas(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key and column: inferred type and order of first appearance (``_first``)."""
+    types = infer_types(file_column_stats(parsed, keys), keys)
+    return types.select(*keys, "column_name", "inferred_type", F.col("first").alias("_first"))
 
 
 def _typed_select(schema: list[tuple[str, str]]) -> list:
@@ -118,7 +105,7 @@ def compact_day(
     try:
         _check_readable(parsed, d.isoformat())
         records = explode_records(parsed)
-        schema = _collect_schemas(_schemas(parsed, records, []), None).get(None, [])
+        schema = _collect_schemas(_schemas(parsed, []), None).get(None, [])
         typed = records.select(*_typed_select(schema))
         if max_files:
             typed = typed.repartition(max_files)
@@ -149,7 +136,7 @@ def compact_all_days(spark: SparkSession, tables_dir: str, out_root: str | None
         good_days = per_day.where(F.col("_bad") == 0).select("ds")
         good = parsed.join(F.broadcast(good_days), "ds", "left_semi")
         records = explode_records(good)
-        schemas = _schemas(good, records, ["ds"]).persist(StorageLevel.MEMORY_AND_DISK)
+        schemas = _schemas(good, ["ds"]).persist(StorageLevel.MEMORY_AND_DISK)
         by_day = _collect_schemas(schemas, "ds")
         groups: dict[tuple, list[dt.date]] = defaultdict(list)
         for day, schema in by_day.items():
@@ -190,7 +177,7 @@ def compact_all_days(spark: SparkSession, tables_dir: str, out_root: str | None
 def _write_csv_copies(parsed_ok: DataFrame, dest: str) -> None:
     """Write each file's records as CSV under ``ds=<day>/source_file=<name>``, typed per file."""
     records = explode_records(parsed_ok)
-    schemas = _schemas(parsed_ok, records, ["object_key"])
+    schemas = _schemas(parsed_ok, ["object_key"])
     # Header order is the file's own header order.
     by_file = _collect_schemas(schemas, "object_key")
     groups: dict[tuple, list[str]] = defaultdict(list)

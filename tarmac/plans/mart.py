@@ -272,14 +272,11 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, l
         F.coalesce(F.sum(F.col("cnt") * F.col("_k")), F.lit(0)).alias("mart_cnt_sum"),
         F.coalesce(F.sum(F.when(F.col("_k") == 0, F.col("cnt"))), F.lit(0)).alias("unmatched_rows"),
     )
-    interval_rows = interval_filter(flights, "departure_time", start, end).agg(
-        F.count(F.lit(1)).alias("interval_rows")
-    )
-    # Both sides are single-row global aggregates; the join is on a constant key.
-    one = per_day.withColumn("_d", F.lit(1)).join(interval_rows.withColumn("_d", F.lit(1)), "_d")
-    return one.select(
+    # The interval's row count is one scalar, counted independently of the groups.
+    interval_rows = interval_filter(flights, "departure_time", start, end).count()
+    return per_day.select(
         F.lit(d).alias("observation_dt"),
-        F.col("interval_rows").cast("long"),
+        F.lit(interval_rows).cast("long").alias("interval_rows"),
         F.col("counted_rows").cast("long"),
         F.col("groups").cast("long"),
         F.col("matched_groups").cast("long"),
