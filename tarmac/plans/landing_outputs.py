@@ -36,6 +36,7 @@ from tarmac.functions.time import as_date
 from tarmac.operators.csv_types import SPARK_TYPES, file_column_stats, infer_types, typed_value
 from tarmac.plans.landing import DEFAULT_DAY, LandingError, _check_readable, _day_files, _files, _latest_key
 from tarmac.session import output_root
+from tarmac.sinks.partitions import run_writes
 from tarmac.sources.landing import DEFAULT_ROOT, explode_records, parse_files
 
 CSV_WRITE_OPTIONS = {
@@ -141,7 +142,7 @@ def compact_all_days(spark: SparkSession, tables_dir: str, out_root: str | None
         groups: dict[tuple, list[dt.date]] = defaultdict(list)
         for day, schema in by_day.items():
             groups[tuple(schema)].append(day)
-        for schema, days in groups.items():
+        def write_group(schema: tuple, days: list) -> None:
             chunk = records.where(F.col("ds").isin(*days))
             (
                 chunk.repartition("ds", "object_key")
@@ -152,6 +153,9 @@ def compact_all_days(spark: SparkSession, tables_dir: str, out_root: str | None
                 .partitionBy("ds")
                 .parquet(out)
             )
+
+        # One write per distinct day schema; the groups touch disjoint days.
+        run_writes([lambda s=schema, d=days: write_group(s, d) for schema, days in groups.items()])
         types = schemas.groupBy("ds").agg(
             F.map_from_entries(F.collect_list(F.struct("column_name", "inferred_type"))).alias("column_types")
         )
@@ -183,7 +187,7 @@ def _write_csv_copies(parsed_ok: DataFrame, dest: str) -> None:
     groups: dict[tuple, list[str]] = defaultdict(list)
     for key, schema in by_file.items():
         groups[tuple(schema)].append(key)
-    for schema, keys in groups.items():
+    def write_group(schema: tuple, keys: list) -> None:
         chunk = records.where(F.col("object_key").isin(*keys))
         (
             chunk.withColumn("source_file", F.col("file_name"))
@@ -197,6 +201,9 @@ def _write_csv_copies(parsed_ok: DataFrame, dest: str) -> None:
             .csv(dest)
         )
 
+    # One write per distinct file schema; the groups touch disjoint files.
+    run_writes([lambda s=schema, k=keys: write_group(s, k) for schema, keys in groups.items()])
+
 
 def copy_latest_file(
     spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, dest_root: str | None = None, root: str = DEFAULT_ROOT

@@ -95,3 +95,24 @@ def read_day_range(
         .parquet(root)
         .where((F.col("day") >= _day(first)) & (F.col("day") <= _day(last)))
     )
+
+
+def run_writes(writes, max_parallel: int = 4) -> None:
+    """Run independent partition writes as concurrent Spark jobs.
+
+    Each write must replace partitions no other write touches (dynamic
+    partition overwrite stages every job under its own folder), so the jobs
+    only share the cluster.  The first failure is raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    writes = list(writes)
+    if len(writes) <= 1 or max_parallel <= 1:
+        for w in writes:
+            w()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
