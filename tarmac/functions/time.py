@@ -81,7 +81,8 @@ def day_key(date_col: Column | str) -> Column:
 
 def ntz_as_utc_instant(col: Column | str) -> Column:
     """Read a zone-less timestamp as a UTC wall-clock time and return the instant."""
-    micros = F.timestampdiff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), _c(col))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, _c(col))
     return F.timestamp_micros(micros)
 
 

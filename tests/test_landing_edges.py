@@ -238,3 +238,18 @@ def test_single_file_day_compaction(spark, scratch):
     out = os.path.join(scratch, f"daily-{uuid.uuid4().hex[:6]}")
     landing_outputs.compact_day(spark, folder, "2024-01-15", out_root=out, max_files=1)
     assert len(glob.glob(os.path.join(out, "ds=2024-01-15", "*.parquet"))) == 1
+
+
+def test_recompact_late_days(spark, scratch):
+    folder = make_tables(scratch, {ROOT + "2024-01-15/a.csv": "x\n1", ROOT + "2024-01-15/b.csv": "x\n2"})
+    # The second object was uploaded a day late (made up for the test).
+    table = pq.read_table(os.path.join(folder, "landing_objects.parquet"))
+    late = pa.array([T0, T0 + dt.timedelta(days=1)], pa.timestamp("us", tz="UTC"))
+    pq.write_table(table.set_column(2, "last_modified", late), os.path.join(folder, "landing_objects.parquet"))
+    days = landing.recompact_late_days(spark, folder).collect()
+    assert [(r["ds"], r["late_files"], r["files"], r["late_keys"]) for r in days] == [
+        (dt.date(2024, 1, 15), 1, 2, [ROOT + "2024-01-15/b.csv"])
+    ]
+    out = os.path.join(scratch, f"daily-{uuid.uuid4().hex[:6]}")
+    done = landing_outputs.recompact_days(spark, folder, [r["ds"] for r in days], out_root=out).collect()
+    assert [(r["ds"], r["records"]) for r in done] == [(dt.date(2024, 1, 15), 2)]
