@@ -11,9 +11,10 @@ value of a key is the one from its greatest epoch, which readers take with
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -22,17 +23,23 @@ PART = "part_day"
 EPOCH = "epoch"
 
 
-def append_changes(batch: DataFrame, root: str, epoch_id: int, day: Column) -> None:
-    """Write one micro-batch's changed groups as its own (day, epoch) partitions."""
+def append_changes(batch: DataFrame, root: str, epoch_id: int, day: Column) -> list:
+    """Write one micro-batch's changed groups as its own (day, epoch) partitions.
+
+    Returns the days the micro-batch touched, gathered while writing (the
+    micro-batch is computed once).
+    """
+    seen = Observation(f"changed_days_{uuid.uuid4().hex[:8]}")
+    keyed = batch.withColumn(PART, day.cast("date")).withColumn(EPOCH, F.lit(int(epoch_id)).cast("long"))
     (
-        batch.withColumn(PART, day.cast("date"))
-        .withColumn(EPOCH, F.lit(int(epoch_id)).cast("long"))
+        keyed.observe(seen, F.collect_set(PART).alias("days"))
         .repartition(PART)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PART, EPOCH)
         .parquet(root)
     )
+    return sorted(seen.get.get("days") or [])
 
 
 def latest_values(

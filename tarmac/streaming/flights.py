@@ -189,8 +189,7 @@ def status_mart(
 
     def publish(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        append_changes(batch, counts_root, epoch, F.col("observation_dt"))
-        days = [r["observation_dt"] for r in batch.select("observation_dt").distinct().collect()]
+        days = append_changes(batch, counts_root, epoch, F.col("observation_dt"))
         if not days:
             return
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
