@@ -37,6 +37,19 @@ def _delay_minutes() -> F.Column:
     return (epoch_micros("actual_departure") - epoch_micros("departure_time")) / F.lit(float(MICROS_PER_MINUTE))
 
 
+def departure_times_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flight's departure instant as UTC wall-clock time and its UTC date.
+
+    ``departure_utc`` is a zone-less timestamp (what the instant reads on a UTC
+    clock), ``observation_dt`` its calendar date; both ignore the session zone.
+    """
+    t = F.col("departure_time")
+    wallclock = F.timestamp_add("MICROSECOND", epoch_micros(t), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return read_flights(spark, tables_dir).select(
+        "flight_id", "departure_time", wallclock.alias("departure_utc"), utc_date(t).alias("observation_dt")
+    )
+
+
 # ------------------------------------------------------------- data quality
 
 

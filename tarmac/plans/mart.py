@@ -28,8 +28,9 @@ from pyspark.sql.types import (
 
 from tarmac.functions.time import (
     as_date,
-    as_wallclock,
     day_interval,
+    day_key,
+    month_key,
     ntz_literal,
     utc_date,
 )
@@ -157,6 +158,24 @@ def flight_status_preview(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
     return ranked.select("rank", "observation_dt", "departure_airport", "status", "cnt", "loaded_dttm")
 
 
+def sorted_status_counts(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, loaded_at=None) -> DataFrame:
+    """The day's status counts in airport, then status order (binary order, NULLs last)."""
+    counts = flight_status_counts(spark, tables_dir, day, loaded_at)
+    return counts.orderBy(F.col("departure_airport").asc_nulls_last(), F.col("status").asc_nulls_last())
+
+
+def mart_partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every UTC departure day of the fact table with its mart partition keys.
+
+    ``month`` is ``yyyyMM`` and ``day`` is ``yyyyMMdd`` of the UTC date, the
+    folder names a day's mart partition is written under; ``rows`` counts the
+    day's fact rows.
+    """
+    days = read_flights(spark, tables_dir).where(F.col("departure_time").isNotNull())
+    per_day = days.groupBy(utc_date("departure_time").alias("observation_dt")).agg(F.count(F.lit(1)).alias("rows"))
+    return per_day.select("observation_dt", month_key("observation_dt").alias("month"), day_key("observation_dt").alias("day"), "rows")
+
+
 def enriched_flight_status(
     spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, loaded_at=None, match_nulls: bool = True
 ) -> DataFrame:

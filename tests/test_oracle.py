@@ -32,6 +32,9 @@ CASES = [
     (flights.departure_delay_by_airport, "departure_delay_by_airport"),
     (flights.departure_hour_counts, "departure_hour_counts"),
     (mart.flight_status_counts, "flight_status_counts"),
+    (mart.sorted_status_counts, "sorted_status_counts"),
+    (mart.mart_partition_keys, "mart_partition_keys"),
+    (flights.departure_times_utc, "departure_times_utc"),
     (mart.flight_status_preview, "flight_status_preview"),
     (mart.enriched_flight_status, "enriched_flight_status"),
     (mart.enriched_flight_status_strict, "enriched_flight_status_strict"),
@@ -65,3 +68,13 @@ def test_query_matches_sql(spark, func, sql_name, scale):
     result = func(spark, folder)
     assert result.columns == cols
     assert_same(spark_rows(result), expected)
+
+
+def test_sorted_counts_order(spark):
+    rows = mart.sorted_status_counts(spark, tables("odd")).collect()
+    keys = [(r["departure_airport"], r["status"]) for r in rows]
+
+    def nulls_last(v):
+        return (v is None, v.encode("utf-8") if v is not None else b"")
+
+    assert keys == sorted(keys, key=lambda k: (nulls_last(k[0]), nulls_last(k[1])))
