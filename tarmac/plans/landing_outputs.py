@@ -178,8 +178,13 @@ def compact_all_days(spark: SparkSession, tables_dir: str, out_root: str | None
 # --------------------------------------------------------------------- copy
 
 
-def _write_csv_copies(parsed_ok: DataFrame, dest: str) -> None:
-    """Write each file's records as CSV under ``ds=<day>/source_file=<name>``, typed per file."""
+def _write_csv_copies(parsed_ok: DataFrame, dest: str, fmt: str = "csv") -> None:
+    """Write each file's records under ``ds=<day>/source_file=<name>``, typed per file.
+
+    ``fmt`` is ``csv`` (header, RFC 4180 quoting) or ``parquet``.
+    """
+    if fmt not in ("csv", "parquet"):
+        raise ValueError(f"unsupported copy format {fmt!r}")
     records = explode_records(parsed_ok)
     schemas = _schemas(parsed_ok, ["object_key"])
     # Header order is the file's own header order.
@@ -196,9 +201,10 @@ def _write_csv_copies(parsed_ok: DataFrame, dest: str) -> None:
             .select("ds", "source_file", *_typed_select(list(schema)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .options(**CSV_WRITE_OPTIONS)
+            .options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {}))
             .partitionBy("ds", "source_file")
-            .csv(dest)
+            .format(fmt)
+            .save(dest)
         )
 
     # One write per distinct file schema; the groups touch disjoint files.
@@ -206,9 +212,14 @@ def _write_csv_copies(parsed_ok: DataFrame, dest: str) -> None:
 
 
 def copy_latest_file(
-    spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, dest_root: str | None = None, root: str = DEFAULT_ROOT
+    spark: SparkSession,
+    tables_dir: str,
+    day=DEFAULT_DAY,
+    dest_root: str | None = None,
+    root: str = DEFAULT_ROOT,
+    fmt: str = "csv",
 ) -> DataFrame:
-    """Parse one day's latest file and republish it as CSV under that day and name."""
+    """Parse one day's latest file and republish it under that day and name (CSV by default)."""
     d = as_date(day)
     dest = (dest_root or output_root(spark, "landing_copies")).rstrip("/")
     day_files = _day_files(_files(spark, tables_dir, root), d)
@@ -216,7 +227,7 @@ def copy_latest_file(
     parsed = parse_files(day_files.where(F.col("object_key") == key)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _check_readable(parsed, key)
-        _write_csv_copies(parsed, dest)
+        _write_csv_copies(parsed, dest, fmt)
         row = parsed.select("file_name", "records").first()
     finally:
         parsed.unpersist()

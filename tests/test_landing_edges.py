@@ -253,3 +253,11 @@ def test_recompact_late_days(spark, scratch):
     out = os.path.join(scratch, f"daily-{uuid.uuid4().hex[:6]}")
     done = landing_outputs.recompact_days(spark, folder, [r["ds"] for r in days], out_root=out).collect()
     assert [(r["ds"], r["records"]) for r in done] == [(dt.date(2024, 1, 15), 2)]
+
+
+def test_copy_as_parquet(spark, scratch):
+    folder = make_tables(scratch, {ROOT + "2024-01-15/a.csv": "x,y\n007,NA\n2,b"})
+    dest = os.path.join(scratch, f"copies-{uuid.uuid4().hex[:6]}")
+    landing_outputs.copy_latest_file(spark, folder, "2024-01-15", dest_root=dest, fmt="parquet")
+    rows = spark.read.parquet(os.path.join(dest, "ds=2024-01-15", "source_file=a.csv")).orderBy("x").collect()
+    assert [(r["x"], r["y"]) for r in rows] == [(2, "b"), (7, None)]
