@@ -67,9 +67,9 @@ def write_day_partitions(
     )
     present = set(seen.get.get("days") or [])
     empty = spark.createDataFrame([], schema)
-    for d in sorted(set(days)):
-        if _day(d) not in present:
-            overwrite_leaf(empty, day_leaf(root, d))
+    cleared = [d for d in sorted(set(days)) if _day(d) not in present]
+    # Each empty day is its own leaf; the writes are independent.
+    run_writes([lambda d=d: overwrite_leaf(empty, day_leaf(root, d)) for d in cleared])
 
 
 def read_day(spark: SparkSession, root: str, day: dt.date, schema: StructType) -> DataFrame:
