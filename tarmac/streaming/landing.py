@@ -22,6 +22,8 @@ from tarmac.sources.tables import LANDING_OBJECT_SCHEMA
 
 RECORD_SCHEMA = "ds date, object_key string, record_no bigint, fields map<string,string>"
 QUARANTINE_SCHEMA = "ds date, object_key string, records bigint, last_modified timestamp"
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def objects_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,6 +34,34 @@ def objects_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def objects_stream_from_files(
+    spark: SparkSession, path: str, root: str = DEFAULT_ROOT, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """New files of a landing folder as a stream of objects (the landing-table shape).
+
+    ``path`` holds ``root``; keys are paths relative to ``path``.  The file
+    source remembers the files it has seen in the query's checkpoint, so each
+    file is delivered once across restarts.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(path.rstrip("/") + "/" + root)
+    key = F.regexp_extract(F.col("path"), r"^.*?/(\Q" + root + r"\E.*)$", 1)
+    return files.select(
+        key.alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("last_modified"),
+        F.lit(None).cast("string").alias("etag"),
+        F.lit(None).cast("string").alias("storage_class"),
+        F.decode(F.col("content"), "UTF-8").alias("body"),
+    )
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 

@@ -180,3 +180,33 @@ def test_stream_day_totals_and_latest_match_batch(spark, base, scale):
             max(x for x in (last, f["last_modified"]) if x is not None),
         )
     assert_same(spark_rows(spark.read.parquet(totals_out)), plain_rows((d, *v) for d, v in per.items()))
+
+
+def test_ingest_from_a_landing_folder_restarts_without_repeats(spark, base):
+    root = "landing/flight_events/"
+    area = os.path.join(base, "area")
+
+    def put(key, body):
+        path = os.path.join(area, root, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+
+    paths = {k: os.path.join(base, k) for k in ("records", "quarantine", "state")}
+
+    def run():
+        for q in L.ingest(L.objects_stream_from_files(spark, area), paths["records"], paths["quarantine"], paths["state"]):
+            q.awaitTermination()
+            assert q.exception() is None
+
+    # Made-up landing files for the test.
+    put("2024-01-15/a.csv", "id,st\n1,ok")
+    run()
+    run()
+    assert L.read_ingested(spark, paths["records"]).count() == 1
+    put("2024-01-15/b.csv", 'id,st\n2,"late, very"\n3,ok')
+    put("2024-01-16/c.csv", "id,st\n4,ok,extra")
+    run()
+    got = {(r["object_key"].rsplit("/", 1)[-1], r["record_no"]): r["fields"] for r in L.read_ingested(spark, paths["records"]).collect()}
+    assert got == {("a.csv", 1): {"id": "1", "st": "ok"}, ("b.csv", 1): {"id": "2", "st": "late, very"}, ("b.csv", 2): {"id": "3", "st": "ok"}}
+    assert [r["object_key"].rsplit("/", 1)[-1] for r in spark.read.parquet(paths["quarantine"]).collect()] == ["c.csv"]
