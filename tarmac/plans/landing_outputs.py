@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 from tarmac.functions.time import as_date
 from tarmac.operators.csv_types import SPARK_TYPES, file_column_stats, infer_types, typed_value
 from tarmac.plans.landing import DEFAULT_DAY, LandingError, _check_readable, _day_files, _files, _latest_key
-from tarmac.session import output_root
+from tarmac.session import materialize, output_root
 from tarmac.sinks.partitions import run_writes
 from tarmac.sources.landing import DEFAULT_ROOT, explode_records, parse_files
 
@@ -167,8 +167,8 @@ def compact_all_days(spark: SparkSession, tables_dir: str, out_root: str | None
             F.when(written, F.col("column_types")).alias("column_types"),
             F.when(written, F.lit("written")).otherwise(F.lit("failed")).alias("status"),
         )
-        # The summary is small (one row per day); keep it independent of the cache.
-        result = spark.createDataFrame(summary.collect(), summary.schema)
+        # Written out before the cache is released, so the result never re-parses.
+        result = materialize(summary, "compact_all_days_summary")
         schemas.unpersist()
     finally:
         parsed.unpersist()
@@ -256,7 +256,7 @@ def copy_latest_file_each_day(
             F.when(ok, F.lit("written")).otherwise(F.lit("failed")).alias("status"),
             F.when(ok, F.col("records")).alias("rows_written"),
         )
-        result = spark.createDataFrame(summary.collect(), summary.schema)
+        result = materialize(summary, "copy_latest_file_each_day_summary")
     finally:
         parsed.unpersist()
     return result

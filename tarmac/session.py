@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -51,3 +51,14 @@ def fresh_checkpoint(spark: SparkSession, name: str) -> str:
     """A new checkpoint folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in a new folder under the shared checkpoint root; read it back.
+
+    Cuts the lineage (e.g. to a cache about to be released) without passing
+    rows through the driver.
+    """
+    folder = fresh_checkpoint(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -53,3 +53,23 @@ def test_same_result_in_every_session_zone(spark, session_time_zone, func):
     for zone in ("America/Los_Angeles", "Asia/Kathmandu"):
         session_time_zone(zone)
         assert spark_rows(func(spark, folder)) == utc
+
+
+def test_dictionary_over_the_bound_is_not_broadcast(spark):
+    from tarmac.operators.core import broadcast_if_small, dimension_join, measured_size
+    from tarmac.sources.tables import read_airports
+
+    airports = read_airports(spark, tables("sf0.01")).select("type", "name", "iso_region", "iata_code")
+    rows, size = measured_size(airports)
+    assert rows == airports.count() and size > 0
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = mart.flight_status_counts(spark, tables("sf0.01"))
+        small = dimension_join(counts, airports, "departure_airport", "iata_code")
+        assert "BroadcastHashJoin" in executed_plan(small)
+        big = counts.join(broadcast_if_small(airports, max_rows=rows - 1), counts["departure_airport"].eqNullSafe(airports["iata_code"]))
+        plan = big._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
