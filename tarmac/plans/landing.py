@@ -31,6 +31,7 @@ from tarmac.sources.landing import (
     DEFAULT_ROOT,
     NULL_TOKENS,
     explode_records,
+    null_if_token,
     landing_csv_files,
     object_listing,
     parse_files,
@@ -132,25 +133,45 @@ def readable_records(spark: SparkSession, tables_dir: str, root: str = DEFAULT_R
     return explode_records(parsed)
 
 
+def _typed_event_column(v, kind: str):
+    if kind in ("bigint", "int"):
+        return integer_or_null(v, kind)
+    if kind == "sched":
+        return utc_wallclock_text_to_instant(v)
+    if kind == "iso":
+        return iso_instant_text_to_instant(v)
+    return v
+
+
 def conform_events(records: DataFrame) -> DataFrame:
-    """Cast records to the fixed event schema, by column name; bad text gives NULL."""
+    """Cast records (with field maps) to the fixed event schema, by column name; bad text gives NULL."""
+    out = [F.col("ds"), F.col("object_key"), F.col("record_no")]
+    for name, kind in EVENT_FIELDS:
+        out.append(_typed_event_column(F.col("fields").getItem(name), kind).alias(name))
+    return records.select(*out)
+
+
+def conform_parsed_events(parsed: DataFrame) -> DataFrame:
+    """Cast parsed files' records to the fixed event schema without building field maps.
+
+    Each event column's position in the file's header is found once per file;
+    a record's value is then read by position (NULL when the column is absent
+    or the record is short), all with native array functions.
+    """
+    positions = [F.array_position("columns", name).alias(f"_pos_{name}") for name, _ in EVENT_FIELDS]
+    located = parsed.select("ds", "object_key", "columns", "rows", *positions)
+    records = explode_records(located.drop("columns"), with_map=False)
     out = [F.col("ds"), F.col("object_key"), F.col("record_no")]
     for name, kind in EVENT_FIELDS:
-        v = F.col("fields").getItem(name)
-        if kind in ("bigint", "int"):
-            col = integer_or_null(v, kind)
-        elif kind == "sched":
-            col = utc_wallclock_text_to_instant(v)
-        elif kind == "iso":
-            col = iso_instant_text_to_instant(v)
-        else:
-            col = v
-        out.append(col.alias(name))
+        pos = F.col(f"_pos_{name}")
+        v = F.when(pos > 0, null_if_token(F.get(F.col("values"), (pos - 1).cast("int"))))
+        out.append(_typed_event_column(v, kind).alias(name))
     return records.select(*out)
 
 
 def conformed_events(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
-    return conform_events(readable_records(spark, tables_dir, root))
+    files = _files(spark, tables_dir, root).where(F.col("ds").isNotNull())
+    return conform_parsed_events(parse_files(files).where(~F.col("has_overlong_row")))
 
 
 # ------------------------------------------------------------------ listing

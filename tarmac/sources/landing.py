@@ -147,15 +147,26 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """``array<string>`` of a CSV line's field texts (unquoted, not yet NULL-mapped)."""
+    """``array<string>`` of a CSV line's field texts (unquoted, not yet NULL-mapped).
+
+    A line without a quote character is split on commas directly; only lines
+    with quotes take the quote-aware pattern.
+    """
     raw = F.regexp_extract_all(F.concat(line, _lit(",")), _lit(_FIELD_WITH_COMMA), 1)
-    return F.transform(raw, _unquote)
+    quoted = F.transform(raw, _unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def split_lines(body: Column) -> Column:
-    """``array<string>`` of the non-blank CSV lines of a body (quoted line breaks kept)."""
+    """``array<string>`` of the non-blank CSV lines of a body (quoted line breaks kept).
+
+    A body without a quote character is split on line breaks directly; only
+    bodies with quotes take the quote-aware pattern.
+    """
     text = F.regexp_replace(body, r"^\uFEFF", "")
-    lines = F.regexp_extract_all(F.concat(text, _lit("\n")), _lit(_LINE), 1)
+    by_pattern = F.regexp_extract_all(F.concat(text, _lit("\n")), _lit(_LINE), 1)
+    by_breaks = F.split(text, "\r\n|\n|\r", -1)
+    lines = F.when(F.instr(text, '"') == 0, by_breaks).otherwise(by_pattern)
     return F.filter(lines, lambda x: x != "")
 
 
