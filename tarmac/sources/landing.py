@@ -194,8 +194,13 @@ def _spread(files: DataFrame) -> DataFrame:
     """
     if files.isStreaming:
         return files
-    slots = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= slots:
+    try:
+        slots = files.sparkSession.sparkContext.defaultParallelism
+        partitions = files.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the input's partitioning.
+        return files
+    if partitions >= slots:
         return files
     return files.repartition(slots, F.col("object_key"))
 
