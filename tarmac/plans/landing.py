@@ -120,10 +120,6 @@ def _latest_key(files: DataFrame, what: str) -> str:
     return key
 
 
-def _day_or_default(day) -> dt.date:
-    return as_date(day) if day is not None else DEFAULT_DAY
-
-
 def readable_records(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, dated_only: bool = True) -> DataFrame:
     """Records of every landing CSV file without an overlong record (with field maps)."""
     files = _files(spark, tables_dir, root)
@@ -151,25 +147,34 @@ def conform_events(records: DataFrame) -> DataFrame:
     return records.select(*out)
 
 
-def conform_parsed_events(parsed: DataFrame) -> DataFrame:
-    """Cast parsed files' records to the fixed event schema without building field maps.
+def named_fields(parsed: DataFrame, names) -> DataFrame:
+    """Records of parsed files with the named columns as text, found by header position.
 
-    Each event column's position in the file's header is found once per file;
-    a record's value is then read by position (NULL when the column is absent
-    or the record is short), all with native array functions.
+    Each name's position in the file's header is looked up once per file; a
+    record's value is then read by position (NULL when the file lacks the
+    column or the record is short, missing-value tokens as NULL), with native
+    array functions only and no per-record map.
     """
-    positions = [F.array_position("columns", name).alias(f"_pos_{name}") for name, _ in EVENT_FIELDS]
-    located = parsed.select("ds", "object_key", "columns", "rows", *positions)
-    records = explode_records(located.drop("columns"), with_map=False)
-    out = [F.col("ds"), F.col("object_key"), F.col("record_no")]
-    for name, kind in EVENT_FIELDS:
-        pos = F.col(f"_pos_{name}")
-        v = F.when(pos > 0, null_if_token(F.get(F.col("values"), (pos - 1).cast("int"))))
-        out.append(_typed_event_column(v, kind).alias(name))
-    return records.select(*out)
+    positions = [F.array_position("columns", name).alias(f"_pos_{i}") for i, name in enumerate(names)]
+    records = explode_records(parsed.select("ds", "object_key", "rows", *positions), with_map=False)
+    values = []
+    for i, name in enumerate(names):
+        pos = F.col(f"_pos_{i}")
+        values.append(F.when(pos > 0, null_if_token(F.get(F.col("values"), (pos - 1).cast("int")))).alias(name))
+    return records.select("ds", "object_key", "record_no", *values)
+
+
+def conform_parsed_events(parsed: DataFrame) -> DataFrame:
+    """Cast parsed files' records to the fixed event schema, by column name; bad text gives NULL."""
+    names = [name for name, _ in EVENT_FIELDS]
+    texts = named_fields(parsed, names)
+    return texts.select(
+        "ds", "object_key", "record_no", *[_typed_event_column(F.col(n), kind).alias(n) for n, kind in EVENT_FIELDS]
+    )
 
 
 def conformed_events(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Every record of the readable dated landing files as a typed event."""
     files = _files(spark, tables_dir, root).where(F.col("ds").isNotNull())
     return conform_parsed_events(parse_files(files).where(~F.col("has_overlong_row")))
 
@@ -358,16 +363,15 @@ def landing_events_conformed(spark: SparkSession, tables_dir: str, root: str = D
 
 def landing_status_counts(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Records per scheduled day (from ``sched_dep``), departure airport and status."""
-    records = readable_records(spark, tables_dir, root)
-    sched = F.col("fields").getItem("sched_dep")
-    head = F.substring(sched, 1, 10)
-    parsed = F.try_to_timestamp(head, F.lit("yyyy-MM-dd")).cast("date")
-    day = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.date_format(parsed, "yyyy-MM-dd") == head), parsed)
-    return records.groupBy(
-        day.alias("observation_dt"),
-        F.col("fields").getItem("dep_airport").alias("dep_airport"),
-        F.col("fields").getItem("status").alias("status"),
-    ).agg(F.count(F.lit(1)).alias("cnt"))
+    files = _files(spark, tables_dir, root).where(F.col("ds").isNotNull())
+    parsed = parse_files(files).where(~F.col("has_overlong_row"))
+    records = named_fields(parsed, ["sched_dep", "dep_airport", "status"])
+    head = F.substring(F.col("sched_dep"), 1, 10)
+    parsed_day = F.try_to_timestamp(head, F.lit("yyyy-MM-dd")).cast("date")
+    day = F.when(
+        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.date_format(parsed_day, "yyyy-MM-dd") == head), parsed_day
+    )
+    return records.groupBy(day.alias("observation_dt"), "dep_airport", "status").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def landing_daily_summary(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
