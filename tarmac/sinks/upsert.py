@@ -42,6 +42,24 @@ def append_changes(batch: DataFrame, root: str, epoch_id: int, day: Column) -> l
     return sorted(seen.get.get("days") or [])
 
 
+def _read_log(spark: SparkSession, root: str, schema: StructType, days: Sequence | None) -> DataFrame | None:
+    full = StructType(list(schema.fields) + [StructField(PART, DateType()), StructField(EPOCH, LongType())])
+    try:
+        log = spark.read.schema(full).parquet(root)
+    except AnalysisException:
+        return None
+    return log.where(F.col(PART).isin(*days)) if days is not None else log
+
+
+def _latest(log: DataFrame, schema: StructType, keys: Sequence[str], keep_day: bool) -> DataFrame:
+    # A key always lands in the same day partition, so grouping by it too changes nothing.
+    group = [*keys, PART] if keep_day else list(keys)
+    values = [c for c in schema.names if c not in keys]
+    latest = log.groupBy(*group).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))
+    flat = latest.select(*group, *[F.col("_v")[c].alias(c) for c in values])
+    return flat.select(*schema.names, *([PART] if keep_day else []))
+
+
 def latest_values(
     spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], days: Sequence | None = None
 ) -> DataFrame:
@@ -50,16 +68,45 @@ def latest_values(
     ``schema`` is the batch schema (without the partition columns).  ``days``
     restricts the read to those ``part_day`` partitions.
     """
-    full = StructType(list(schema.fields) + [StructField(PART, DateType()), StructField(EPOCH, LongType())])
-    try:
-        log = spark.read.schema(full).parquet(root)
-    except AnalysisException:
+    log = _read_log(spark, root, schema, days)
+    if log is None:
         return spark.createDataFrame([], schema)
-    if days is not None:
-        log = log.where(F.col(PART).isin(*days))
-    values = [c for c in schema.names if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values]).select(*schema.names)
+    return _latest(log, schema, keys, keep_day=False)
+
+
+def compact_changes(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], days: Sequence) -> None:
+    """Fold the epochs of each listed day into one partition holding its current rows.
+
+    Meant for days the stream no longer changes, or while it is stopped.  The
+    folded rows carry the greatest epoch among the listed days, so values a
+    later micro-batch writes (with a higher epoch) still win.  The folded rows
+    are first written to the shared checkpoint folder, then each day's folder
+    is replaced as a whole; the days are independent writes.
+    """
+    from tarmac.session import materialize
+    from tarmac.sinks.partitions import run_writes
+
+    days = sorted(set(days))
+    log = _read_log(spark, root, schema, days) if days else None
+    if log is None:
+        return
+    top = log.agg(F.max(EPOCH).alias("e")).first()["e"]
+    if top is None:
+        return
+    folded = materialize(_latest(log, schema, keys, keep_day=True), "change_log_fold")
+
+    def replace(day) -> None:
+        (
+            folded.where(F.col(PART) == F.lit(day))
+            .drop(PART)
+            .withColumn(EPOCH, F.lit(int(top)).cast("long"))
+            .coalesce(1)
+            .write.mode("overwrite")
+            .partitionBy(EPOCH)
+            .parquet(f"{root.rstrip('/')}/{PART}={day.isoformat()}")
+        )
+
+    run_writes([lambda d=d: replace(d) for d in days])
 
 
 def overwrite_snapshot(batch: DataFrame, root: str) -> None:

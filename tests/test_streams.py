@@ -210,3 +210,33 @@ def test_ingest_from_a_landing_folder_restarts_without_repeats(spark, base):
     got = {(r["object_key"].rsplit("/", 1)[-1], r["record_no"]): r["fields"] for r in L.read_ingested(spark, paths["records"]).collect()}
     assert got == {("a.csv", 1): {"id": "1", "st": "ok"}, ("b.csv", 1): {"id": "2", "st": "late, very"}, ("b.csv", 2): {"id": "3", "st": "ok"}}
     assert [r["object_key"].rsplit("/", 1)[-1] for r in spark.read.parquet(paths["quarantine"]).collect()] == ["c.csv"]
+
+
+def test_change_log_compaction_keeps_current_values(spark, base):
+    from tarmac.sinks.upsert import PART, compact_changes
+
+    folder = tables("sf0.001")
+    out, state, src = (os.path.join(base, k) for k in ("out", "state", "source"))
+    first, second = _split(read_flights(spark, folder), "recorded_at")
+
+    def run():
+        q = S.daily_window_counts(S.flights_stream(spark, src, 2), out, state)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    _append(first, src)
+    run()
+    before = spark_rows(S.read_daily_window_counts(spark, out))
+    days = sorted({r[PART] for r in spark.read.parquet(out).select(PART).distinct().collect()})
+    compact_changes(spark, out, S.DAILY_WINDOW_SCHEMA, S.DAILY_WINDOW_KEYS, days)
+    assert spark_rows(S.read_daily_window_counts(spark, out)) == before
+    for d in days:
+        epochs = [p for p in os.listdir(os.path.join(out, f"{PART}={d.isoformat()}")) if p.startswith("epoch=")]
+        assert len(epochs) == 1
+    _append(second, src)
+    run()
+    got = S.read_daily_window_counts(spark, out).select(
+        F.to_date("window_start").alias("d"), "departure_airport", "status", "cnt"
+    )
+    want = flight_reports.daily_status_counts(read_flights(spark, folder))
+    assert spark_rows(got) == spark_rows(want)
