@@ -119,14 +119,18 @@ def compact_day(
     )
 
 
-def compact_all_days(spark: SparkSession, tables_dir: str, out_root: str | None = None, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Compact every landing day into its own ``ds=`` partition in one job.
+def compact_all_days(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, root: str = DEFAULT_ROOT, days=None
+) -> DataFrame:
+    """Compact every landing day (or only ``days``) into its own ``ds=`` partition in one job.
 
     Each day is typed on its own.  A day with an overlong record is reported
     ``failed`` and keeps its previous output; other days are unaffected.
     """
     out = (out_root or output_root(spark, "landing_daily")).rstrip("/")
     files = _files(spark, tables_dir, root).where(F.col("ds").isNotNull())
+    if days is not None:
+        files = files.where(F.col("ds").isin(*[as_date(d) for d in days]))
     parsed = parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         per_day = parsed.groupBy("ds").agg(
@@ -263,14 +267,8 @@ def copy_latest_file_each_day(
 
 
 def recompact_days(spark: SparkSession, tables_dir: str, days, out_root: str | None = None, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Run :func:`compact_day` again for each listed day (e.g. days with late files)."""
-    results = [compact_day(spark, tables_dir, d, out_root, root) for d in days]
-    if not results:
-        return spark.createDataFrame([], COMPACT_SUMMARY)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    """Compact the listed days again (e.g. days with late files), in one job, with per-day status."""
+    return compact_all_days(spark, tables_dir, out_root, root, days=list(days))
 
 
 __all__ = [

@@ -252,7 +252,8 @@ def test_recompact_late_days(spark, scratch):
     ]
     out = os.path.join(scratch, f"daily-{uuid.uuid4().hex[:6]}")
     done = landing_outputs.recompact_days(spark, folder, [r["ds"] for r in days], out_root=out).collect()
-    assert [(r["ds"], r["records"]) for r in done] == [(dt.date(2024, 1, 15), 2)]
+    assert [(r["ds"], r["records"], r["status"]) for r in done] == [(dt.date(2024, 1, 15), 2, "written")]
+    assert spark.read.parquet(os.path.join(out, "ds=2024-01-15")).count() == 2
 
 
 def test_copy_as_parquet(spark, scratch):
