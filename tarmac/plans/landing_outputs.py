@@ -33,6 +33,7 @@ from pyspark.sql.types import (
 )
 
 from tarmac.functions.time import as_date
+from tarmac.operators.core import broadcast_if_small
 from tarmac.operators.csv_types import SPARK_TYPES, file_column_stats, infer_types, typed_value
 from tarmac.plans.landing import DEFAULT_DAY, LandingError, _check_readable, _day_files, _files, _latest_key
 from tarmac.session import materialize, output_root
@@ -139,7 +140,7 @@ def compact_all_days(
             F.max(F.col("has_overlong_row").cast("int")).alias("_bad"),
         )
         good_days = per_day.where(F.col("_bad") == 0).select("ds")
-        good = parsed.join(F.broadcast(good_days), "ds", "left_semi")
+        good = parsed.join(broadcast_if_small(good_days), "ds", "left_semi")
         records = explode_records(good)
         schemas = _schemas(good, ["ds"]).persist(StorageLevel.MEMORY_AND_DISK)
         by_day = _collect_schemas(schemas, "ds")
@@ -248,7 +249,7 @@ def copy_latest_file_each_day(
     dest = (dest_root or output_root(spark, "landing_copies")).rstrip("/")
     files = _files(spark, tables_dir, root).where(F.col("ds").isNotNull())
     latest = files.groupBy("ds").agg(F.max("object_key").alias("object_key"))
-    chosen = files.join(F.broadcast(latest), ["ds", "object_key"], "left_semi")
+    chosen = files.join(broadcast_if_small(latest), ["ds", "object_key"], "left_semi")
     parsed = parse_files(chosen).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write_csv_copies(parsed.where(~F.col("has_overlong_row")), dest)
