@@ -8,6 +8,10 @@ filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
+
+from tarmac.functions.time import ntz_as_utc_instant
 
 FLIGHT_COLUMNS = (
     "flight_id",
@@ -41,6 +45,18 @@ LANDING_OBJECT_SCHEMA = (
 )
 
 
+def as_instants(df: DataFrame) -> DataFrame:
+    """Zone-less timestamp columns read as UTC wall-clock time become instants.
+
+    Sources that store UTC wall-clock values (``timestamp_ntz``) then behave
+    exactly like sources that store instants; other columns are untouched.
+    """
+    ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
+    for name in ntz:
+        df = df.withColumn(name, ntz_as_utc_instant(F.col(name)))
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -50,8 +66,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flight fact table with its thirteen columns."""
-    return read_table(spark, tables_dir, "flights").select(*FLIGHT_COLUMNS)
+    """The flight fact table with its thirteen columns (times as instants)."""
+    return as_instants(read_table(spark, tables_dir, "flights").select(*FLIGHT_COLUMNS))
 
 
 def read_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,4 +77,4 @@ def read_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_landing_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing area as a table of objects: key, size, upload time, body."""
-    return read_table(spark, tables_dir, "landing_objects")
+    return as_instants(read_table(spark, tables_dir, "landing_objects"))

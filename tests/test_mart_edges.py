@@ -180,3 +180,18 @@ def test_backfill_replaces_range_and_clears_empty_days(spark, edge_tables, scrat
 
     assert read_day(spark, root, dt.date(2024, 1, 13), mart.MART_SCHEMA).count() == 0
     assert len(read_day(spark, root, dt.date(2024, 1, 16), mart.MART_SCHEMA).collect()) == len(outside)
+
+
+def test_zone_less_fact_times_are_read_as_utc(spark, edge_tables, scratch, session_time_zone):
+    # The same flights stored with UTC wall-clock (zone-less) times.
+    folder = os.path.join(scratch, f"ntz-{uuid.uuid4().hex[:6]}")
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(edge_tables, "flights.parquet"))
+    for name in ("departure_time", "actual_departure", "actual_arrival", "recorded_at"):
+        i = table.column_names.index(name)
+        table = table.set_column(i, name, table.column(name).cast(pa.timestamp("us")))
+    pq.write_table(table, os.path.join(folder, "flights.parquet"))
+    pq.write_table(pq.read_table(os.path.join(edge_tables, "airports.parquet")), os.path.join(folder, "airports.parquet"))
+    session_time_zone("America/Los_Angeles")
+    rows = mart.flight_status_counts(spark, folder, "2024-01-15").collect()
+    assert {(r["departure_airport"], r["status"], r["cnt"]) for r in rows} == EXPECTED_COUNTS
