@@ -13,7 +13,10 @@ functions (no Python in the row path):
 * later lines are records numbered from 1 in file order; a short record has
   NULL for its missing columns, a record with more fields than the header
   makes the file unreadable (``has_overlong_row``);
-* the usual missing-value spellings (:data:`NULL_TOKENS`) become NULL.
+* the usual missing-value spellings (:data:`NULL_TOKENS`) become NULL;
+* malformed quoting is read leniently: a quote inside an unquoted field and
+  text after a closing quote are kept, and a quote that is never closed stays
+  literal text instead of swallowing the rest of the file.
 
 One object is parsed by one task.  Objects are the producer's upload unit
 (several small files a day), so work spreads over objects; a single huge

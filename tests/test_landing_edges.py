@@ -262,3 +262,23 @@ def test_copy_as_parquet(spark, scratch):
     landing_outputs.copy_latest_file(spark, folder, "2024-01-15", dest_root=dest, fmt="parquet")
     rows = spark.read.parquet(os.path.join(dest, "ds=2024-01-15", "source_file=a.csv")).orderBy("x").collect()
     assert [(r["x"], r["y"]) for r in rows] == [(2, "b"), (7, None)]
+
+
+def test_malformed_quotes_are_read_leniently(spark, scratch):
+    # Made-up malformed files for the test.
+    folder = make_tables(
+        scratch,
+        {
+            ROOT + "2024-01-15/mid.csv": 'a,b\nx"y,z\n',
+            ROOT + "2024-01-15/after.csv": 'a,b\n"ab"cd,z\n',
+            ROOT + "2024-01-15/unclosed.csv": 'a,b\n1,"open\n2,3\n',
+        },
+    )
+    rows = {
+        (r["object_key"].rsplit("/", 1)[-1], r["record_no"]): r["fields"]
+        for r in landing.day_records_by_name(spark, folder, "2024-01-15").collect()
+    }
+    assert rows[("mid.csv", 1)] == {"a": 'x"y', "b": "z"}
+    assert rows[("after.csv", 1)] == {"a": "abcd", "b": "z"}
+    assert rows[("unclosed.csv", 1)] == {"a": "1", "b": '"open'}
+    assert rows[("unclosed.csv", 2)] == {"a": "2", "b": "3"}
