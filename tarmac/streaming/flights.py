@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.streaming import start_query
+
 from tarmac.functions.time import epoch_micros, next_utc_midnight_micros, ntz_literal, utc_date
 from tarmac.operators.core import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, measured_size
 from tarmac.plans.mart import MART_COLUMNS, MART_SCHEMA, enrich_counts
@@ -60,10 +62,6 @@ def flights_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path).select(*FLIGHT_COLUMNS)
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
 
 
 # ---------------------------------------------------------- daily windows
@@ -84,14 +82,16 @@ def daily_window_aggregate(stream: DataFrame) -> DataFrame:
     )
 
 
-def daily_window_counts(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def daily_window_counts(
+    stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Maintain daily window counts in ``out_root`` (day-partitioned Parquet)."""
 
     def log(batch: DataFrame, epoch: int) -> None:
         append_changes(batch, out_root, epoch, utc_date("window_start"))
 
     writer = daily_window_aggregate(stream).writeStream.outputMode("update").foreachBatch(log)
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger, state_partitions)
 
 
 def read_daily_window_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -128,6 +128,7 @@ def watermarked_daily_counts(
     grace: dt.timedelta = dt.timedelta(hours=48),
     lateness: dt.timedelta = dt.timedelta(hours=1),
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain the per-arrival-day partial counts of accepted rows in ``out_root``."""
 
@@ -135,7 +136,7 @@ def watermarked_daily_counts(
         append_changes(batch, out_root, epoch, F.col("observation_dt"))
 
     writer = watermarked_partials(stream, grace, lateness).writeStream.outputMode("update").foreachBatch(log)
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger, state_partitions)
 
 
 def read_watermarked_daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -148,14 +149,19 @@ def read_watermarked_daily_counts(spark: SparkSession, out_root: str) -> DataFra
 
 
 def dedup_flights(
-    stream: DataFrame, out_root: str, checkpoint: str, lateness: dt.timedelta = dt.timedelta(hours=1), trigger: dict | None = None
+    stream: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    lateness: dt.timedelta = dt.timedelta(hours=1),
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct flight row once to Parquet under ``out_root``."""
     distinct = stream.withWatermark("recorded_at", f"{int(lateness.total_seconds())} seconds").dropDuplicates(
         list(FLIGHT_COLUMNS)
     )
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", out_root)
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger, state_partitions)
 
 
 # ------------------------------------------------------------------- mart
@@ -168,6 +174,7 @@ def status_mart(
     counts_root: str,
     checkpoint: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the flight-status mart current from the fact stream.
 
@@ -199,7 +206,7 @@ def status_mart(
         write_day_partitions(rows, mart_root, days, "observation_dt", MART_SCHEMA)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger, state_partitions)
 
 
 __all__ = [

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.streaming import start_query
+
 from tarmac.sinks.upsert import overwrite_snapshot
 from tarmac.sources.landing import DEFAULT_ROOT, explode_records, landing_csv_files, parse_files
 from tarmac.sources.tables import LANDING_OBJECT_SCHEMA
@@ -62,8 +64,6 @@ def objects_stream_from_files(
     )
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def _dated_parsed(objects: DataFrame, root: str) -> DataFrame:
@@ -89,12 +89,12 @@ def ingest(
         "ds", "object_key", "record_no", "fields"
     )
     quarantined = parsed.where(F.col("has_overlong_row")).select("ds", "object_key", "records", "last_modified")
-    q1 = _start(
+    q1 = start_query(
         records.writeStream.format("parquet").option("path", records_root).partitionBy("ds").outputMode("append"),
         f"{checkpoint}/records",
         trigger,
     )
-    q2 = _start(
+    q2 = start_query(
         quarantined.writeStream.format("parquet").option("path", quarantine_root).outputMode("append"),
         f"{checkpoint}/quarantine",
         trigger,
@@ -107,7 +107,14 @@ def read_ingested(spark: SparkSession, records_root: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(records_root).select("ds", "object_key", "record_no", "fields")
 
 
-def day_totals(objects: DataFrame, out_root: str, checkpoint: str, root: str = DEFAULT_ROOT, trigger: dict | None = None) -> StreamingQuery:
+def day_totals(
+    objects: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    root: str = DEFAULT_ROOT,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Running per-day files, readable files, records and last arrival."""
     per_file = _dated_parsed(objects, root)
     readable = ~F.col("has_overlong_row")
@@ -121,10 +128,17 @@ def day_totals(objects: DataFrame, out_root: str, checkpoint: str, root: str = D
     def snapshot(batch: DataFrame, _epoch: int) -> None:
         overwrite_snapshot(batch, out_root)
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(snapshot), checkpoint, trigger)
+    return start_query(totals.writeStream.outputMode("complete").foreachBatch(snapshot), checkpoint, trigger, state_partitions)
 
 
-def latest_file_per_day(objects: DataFrame, out_root: str, checkpoint: str, root: str = DEFAULT_ROOT, trigger: dict | None = None) -> StreamingQuery:
+def latest_file_per_day(
+    objects: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    root: str = DEFAULT_ROOT,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Running per-day file count and greatest key (never the latest upload)."""
     files = landing_csv_files(objects.drop("body"), root).where(F.col("ds").isNotNull())
     latest = files.groupBy("ds").agg(
@@ -137,4 +151,4 @@ def latest_file_per_day(objects: DataFrame, out_root: str, checkpoint: str, root
     def snapshot(batch: DataFrame, _epoch: int) -> None:
         overwrite_snapshot(batch, out_root)
 
-    return _start(latest.writeStream.outputMode("complete").foreachBatch(snapshot), checkpoint, trigger)
+    return start_query(latest.writeStream.outputMode("complete").foreachBatch(snapshot), checkpoint, trigger, state_partitions)
