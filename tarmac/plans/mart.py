@@ -128,7 +128,7 @@ def flight_interval_extract(
     spark: SparkSession, tables_dir: str, start=dt.datetime(2025, 2, 14), end=dt.datetime(2025, 2, 15)
 ) -> DataFrame:
     """Raw flight rows of a UTC interval with their UTC observation date."""
-    rows = interval_filter(read_flights(spark, tables_dir), "departure_time", start, end)
+    rows = interval_filter(read_flights(spark, tables_dir, (start, end)), "departure_time", start, end)
     return rows.select(
         "flight_id",
         "departure_time",
@@ -146,7 +146,8 @@ def airport_dictionary_extract(spark: SparkSession, tables_dir: str) -> DataFram
 def flight_status_counts(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, loaded_at=None) -> DataFrame:
     """One day's status counts stamped with the run's load time."""
     start, end = day_interval(day)
-    return status_counts(read_flights(spark, tables_dir), start, end, loaded_at or default_load_time(day))
+    flights = read_flights(spark, tables_dir, (start, end))
+    return status_counts(flights, start, end, loaded_at or default_load_time(day))
 
 
 def flight_status_preview(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, loaded_at=None, k: int = 10) -> DataFrame:
@@ -182,7 +183,7 @@ def enriched_flight_status(
     """The day's status counts with airport type, name and region (NULL codes match)."""
     start, end = day_interval(day)
     return mart_rows(
-        read_flights(spark, tables_dir),
+        read_flights(spark, tables_dir, (start, end)),
         read_airports(spark, tables_dir),
         start,
         end,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from tarmac.functions.time import ntz_as_utc_instant
+from tarmac.functions.time import as_instant, check_interval, instant_literal, ntz_as_utc_instant, ntz_literal
 
 FLIGHT_COLUMNS = (
     "flight_id",
@@ -65,9 +65,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flight fact table with its thirteen columns (times as instants)."""
-    return as_instants(read_table(spark, tables_dir, "flights").select(*FLIGHT_COLUMNS))
+def read_flights(spark: SparkSession, tables_dir: str, interval=None) -> DataFrame:
+    """The flight fact table with its thirteen columns (times as instants).
+
+    ``interval`` (start, end) keeps only departures in ``[start, end)``.  It is
+    applied to the stored column before any conversion, so the bounds reach the
+    Parquet scan whether times are stored as instants or as zone-less UTC
+    wall-clock values.
+    """
+    raw = read_table(spark, tables_dir, "flights").select(*FLIGHT_COLUMNS)
+    if interval is not None:
+        start, end = (as_instant(v) for v in interval)
+        check_interval(start, end)
+        t = F.col("departure_time")
+        if isinstance(raw.schema["departure_time"].dataType, TimestampNTZType):
+            lo, hi = ntz_literal(start), ntz_literal(end)
+        else:
+            lo, hi = instant_literal(start), instant_literal(end)
+        raw = raw.where((t >= lo) & (t < hi))
+    return as_instants(raw)
 
 
 def read_airports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -195,3 +195,18 @@ def test_zone_less_fact_times_are_read_as_utc(spark, edge_tables, scratch, sessi
     session_time_zone("America/Los_Angeles")
     rows = mart.flight_status_counts(spark, folder, "2024-01-15").collect()
     assert {(r["departure_airport"], r["status"], r["cnt"]) for r in rows} == EXPECTED_COUNTS
+
+
+def test_zone_less_interval_reaches_the_scan(spark, edge_tables, scratch):
+    # The same flights stored with UTC wall-clock (zone-less) times.
+    folder = os.path.join(scratch, f"ntz-{uuid.uuid4().hex[:6]}")
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(edge_tables, "flights.parquet"))
+    i = table.column_names.index("departure_time")
+    table = table.set_column(i, "departure_time", table.column("departure_time").cast(pa.timestamp("us")))
+    pq.write_table(table, os.path.join(folder, "flights.parquet"))
+    df = mart.flight_status_counts(spark, folder, "2024-01-15")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):].split("]")[0]
+    assert "GreaterThanOrEqual(departure_time,2024-01-15" in pushed and "LessThan(departure_time,2024-01-16" in pushed
+    assert {(r["departure_airport"], r["status"], r["cnt"]) for r in df.collect()} == EXPECTED_COUNTS
