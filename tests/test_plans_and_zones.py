@@ -42,6 +42,9 @@ ZONE_CASES = [
     landing.landing_hourly_event_counts,
     landing.recompact_late_days,
     landing.landing_event_day_mismatch,
+    landing.landing_status_counts,
+    flights.departure_times_utc,
+    mart.mart_partition_keys,
     mart.mart_reconciliation,
 ]
 
