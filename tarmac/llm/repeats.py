@@ -184,13 +184,14 @@ def _settled(ranked: DataFrame) -> DataFrame:
     return ranked.where("open and copies > 1").select(*_KEY, "start", (F.col("start") + F.col("count") - 1 + LENGTH).alias("stop"))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True) -> DataFrame:
     """Each row of ``docs`` without the passages that occur more than once.
 
     Columns: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``.  Texts are
     taken as UTF-8; nulls count as empty.  Every byte goes that lies in a string of
     ``LENGTH`` bytes which also starts elsewhere, in the same row or another, its
-    first occurrence included; ``kept`` joins the others.  Repeated rows are
+    first occurrence included; ``kept`` joins the others, and is null unless
+    ``with_text``, which saves writing texts that nothing repeats.  Repeated rows are
     copies of each other, so all their long passages go.  Other columns are ignored.
     """
     text_of = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -204,7 +205,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         *_KEY,
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.when(F.col("runs").isNull(), F.sha2("text", 256)).alias("sha256"),
-        F.col("text").cast("binary").alias("text"),
+        F.when(F.col("runs").isNotNull() | F.lit(with_text), F.col("text").cast("binary")).alias("text"),
         "runs",
     )
     known = materialize(known, "shared_passages")
@@ -223,9 +224,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     cut = cut.mapInArrow(_cut, f"{key.rpartition(',')[0]}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     none = F.lit(0).cast("long")
     clean = known.where("runs is null").select("doc_id", "n_bytes", none.alias("n_removed"), none.alias("n_spans"), F.col("sha256").alias("kept_sha256"), F.col("text").alias("kept"))
-    return clean.unionByName(cut).withColumn("kept", F.col("kept").cast("string"))
+    return clean.unionByName(cut).withColumn("kept", F.when(F.lit(with_text), F.col("kept").cast("string")))
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What the ``documents`` table loses when its repeated passages go."""
-    return without_repeats(spark.read.parquet(f"{tables}/documents.parquet")).drop("kept")
+    return without_repeats(spark.read.parquet(f"{tables}/documents.parquet"), with_text=False).drop("kept")
