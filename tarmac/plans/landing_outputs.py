@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from collections.abc import Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,9 @@ from pyspark.sql.types import (
 from tarmac.functions.time import as_date
 from tarmac.operators.core import broadcast_if_small
 from tarmac.operators.csv_types import SPARK_TYPES, file_column_stats, infer_types, typed_value
-from tarmac.plans.landing import DEFAULT_DAY, LandingError, _check_readable, _day_files, _files, _latest_key
+from tarmac.plans.landing import DEFAULT_DAY, LandingError, _check_readable, _day_files, _files, _latest_key, recompact_late_days
 from tarmac.session import materialize, output_root
-from tarmac.sinks.partitions import run_writes
+from tarmac.sinks.partitions import overwrite_leaf, partition_value, run_writes
 from tarmac.sources.landing import DEFAULT_ROOT, explode_records, parse_files
 
 CSV_WRITE_OPTIONS = {
@@ -67,8 +68,28 @@ def _schemas(parsed: DataFrame, keys: list[str]) -> DataFrame:
     return types.select(*keys, "column_name", "inferred_type", F.col("first").alias("_first"))
 
 
+def _output_names(names: list[str]) -> Iterator[str]:
+    """Column names that differ in more than case, as files need: a later one gets ``.1``, ``.2``..."""
+    taken: set[str] = set()
+    for name in names:
+        free = next(n for k in range(len(names) + 1) if (n := f"{name}.{k}" if k else name).lower() not in taken)
+        taken.add(free.lower())
+        yield free
+
+
 def _typed_select(schema: list[tuple[str, str]]) -> list:
-    return [typed_value(F.col("fields").getItem(name), t).cast(SPARK_TYPES[t]).alias(name) for name, t in schema]
+    names = _output_names([name for name, _ in schema])
+    return [typed_value(F.col("fields").getItem(name), t).cast(SPARK_TYPES[t]).alias(out) for (name, t), out in zip(schema, names)]
+
+
+def _holds(schema: tuple, *names: str) -> bool:
+    """Whether a data column has the name of a partition column."""
+    return not {name.lower() for name, _ in schema}.isdisjoint(names)
+
+
+def _headers_only(spark: SparkSession, header: list[str]) -> DataFrame:
+    """No rows, with the header's columns as text."""
+    return spark.createDataFrame([], StructType([StructField(name, StringType()) for name in _output_names(header)]))
 
 
 def _collect_schemas(schemas: DataFrame, key: str | None) -> dict:
@@ -111,7 +132,7 @@ def compact_day(
         typed = records.select(*_typed_select(schema))
         if max_files:
             typed = typed.repartition(max_files)
-        typed.write.mode("overwrite").parquet(f"{out.rstrip('/')}/ds={d.isoformat()}")
+        overwrite_leaf(typed, f"{out.rstrip('/')}/ds={d.isoformat()}")
         stats = parsed.agg(F.count(F.lit(1)).alias("files"), F.sum("records").alias("records")).first()
     finally:
         parsed.unpersist()
@@ -149,6 +170,10 @@ def compact_all_days(
             groups[tuple(schema)].append(day)
         def write_group(schema: tuple, days: list) -> None:
             chunk = records.where(F.col("ds").isin(*days))
+            if _holds(schema, "ds"):
+                for day in days:
+                    overwrite_leaf(chunk.where(F.col("ds") == day).select(*_typed_select(list(schema))), f"{out}/ds={day}")
+                return
             (
                 chunk.repartition("ds", "object_key")
                 .sortWithinPartitions("ds", "object_key", "record_no")
@@ -161,6 +186,10 @@ def compact_all_days(
 
         # One write per distinct day schema; the groups touch disjoint days.
         run_writes([lambda s=schema, d=days: write_group(s, d) for schema, days in groups.items()])
+        # Days whose files hold headers only have no partition to overwrite: theirs are emptied.
+        bare = good.groupBy("ds").agg(F.sum("records").alias("n"), F.array_distinct(F.flatten(F.collect_list("columns"))).alias("header"))
+        bare = bare.where((F.col("n") == 0) & (F.size("header") > 0)).collect()
+        run_writes([lambda r=r: overwrite_leaf(_headers_only(spark, r["header"]), f"{out}/ds={r['ds']}") for r in bare])
         types = schemas.groupBy("ds").agg(
             F.map_from_entries(F.collect_list(F.struct("column_name", "inferred_type"))).alias("column_types")
         )
@@ -197,16 +226,35 @@ def _write_csv_copies(parsed_ok: DataFrame, dest: str, fmt: str = "csv") -> None
     groups: dict[tuple, list[str]] = defaultdict(list)
     for key, schema in by_file.items():
         groups[tuple(schema)].append(key)
+    options = CSV_WRITE_OPTIONS if fmt == "csv" else {}
+
+    def written(schema: tuple) -> tuple[list, dict]:
+        """Columns and options; where a record has one field, a missing one is ``""``, as a blank line is no record."""
+        columns = _typed_select(list(schema))
+        if fmt != "csv" or len(schema) > 1:
+            return columns, options
+        name = next(_output_names([schema[0][0]]))
+        return [F.coalesce(columns[0].cast("string"), F.lit("")).alias(name)], options | {"emptyValue": '""'}
+
+    def leaf(row) -> str:
+        return f"{dest}/ds={row['ds']}/source_file={partition_value(row['file_name'])}"
+
     def write_group(schema: tuple, keys: list) -> None:
         chunk = records.where(F.col("object_key").isin(*keys))
+        columns, csv = written(schema)
+        if _holds(schema, "ds", "source_file"):
+            for r in parsed_ok.where(F.col("object_key").isin(*keys)).select("object_key", "ds", "file_name").collect():
+                rows = chunk.where(F.col("object_key") == r["object_key"]).repartition(1).sortWithinPartitions("record_no")
+                overwrite_leaf(rows.select(*columns), leaf(r), fmt, **csv)
+            return
         (
             chunk.withColumn("source_file", F.col("file_name"))
             .repartition("ds", "source_file")
             .sortWithinPartitions("ds", "source_file", "record_no")
-            .select("ds", "source_file", *_typed_select(list(schema)))
+            .select("ds", "source_file", *columns)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {}))
+            .options(**csv)
             .partitionBy("ds", "source_file")
             .format(fmt)
             .save(dest)
@@ -214,6 +262,10 @@ def _write_csv_copies(parsed_ok: DataFrame, dest: str, fmt: str = "csv") -> None
 
     # One write per distinct file schema; the groups touch disjoint files.
     run_writes([lambda s=schema, k=keys: write_group(s, k) for schema, keys in groups.items()])
+    # A file without records has no partition to overwrite: its copy is the header alone.
+    bare = parsed_ok.where((F.col("records") == 0) & (F.size("columns") > 0)).select("ds", "file_name", "columns").collect()
+    spark = parsed_ok.sparkSession
+    run_writes([lambda r=r: overwrite_leaf(_headers_only(spark, r["columns"]), leaf(r), fmt, **options) for r in bare])
 
 
 def copy_latest_file(
@@ -272,6 +324,17 @@ def recompact_days(spark: SparkSession, tables_dir: str, days, out_root: str | N
     return compact_all_days(spark, tables_dir, out_root, root, days=list(days))
 
 
+def recompact_days_with_late_files(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, root: str = DEFAULT_ROOT
+) -> DataFrame:
+    """Compact every day again that received files after it ended; returns those days and their late files."""
+    late = materialize(recompact_late_days(spark, tables_dir, root), "late_days")
+    days = [r["ds"] for r in late.select("ds").collect()]
+    if days:
+        recompact_days(spark, tables_dir, days, out_root, root)
+    return late
+
+
 __all__ = [
     "LandingError",
     "compact_all_days",
@@ -279,4 +342,5 @@ __all__ = [
     "copy_latest_file",
     "copy_latest_file_each_day",
     "recompact_days",
+    "recompact_days_with_late_files",
 ]

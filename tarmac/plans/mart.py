@@ -205,7 +205,7 @@ def publish_mart_day(rows: DataFrame, mart_root: str, day) -> DataFrame:
     """
     d = as_date(day)
     leaf = day_leaf(mart_root, d)
-    overwrite_leaf(rows.select(*MART_COLUMNS).coalesce(1), leaf)
+    overwrite_leaf(rows.select(*MART_COLUMNS).repartition(1), leaf)
     return read_day(rows.sparkSession, mart_root, d, MART_SCHEMA)
 
 
@@ -227,6 +227,11 @@ def mart_range_rows(flights: DataFrame, airports: DataFrame, first, last, loaded
     return mart_rows(flights, airports, start, end, loaded_at)
 
 
+def _read_range(spark: SparkSession, tables_dir: str, first, last) -> DataFrame:
+    """Flights of the days from ``first`` to ``last``, the interval pushed to the scan."""
+    return read_flights(spark, tables_dir, (day_interval(as_date(first))[0], day_interval(as_date(last))[1]))
+
+
 def mart_backfill(
     spark: SparkSession,
     tables_dir: str,
@@ -239,11 +244,13 @@ def mart_backfill(
 
     The counts of all days are one aggregation (one shuffle) and one join; the
     write replaces each day's partition, clears days without rows and leaves
-    days outside the range alone.  Returns the range as read back.
+    days outside the range alone.  Returns the range as read back.  Without
+    ``mart_root`` it has an output folder of its own, so it never replaces files
+    that a reader of a published day still needs.
     """
-    root = mart_root or output_root(spark, "flight_status_mart")
+    root = mart_root or output_root(spark, "flight_status_backfill")
     f, t = as_date(first), as_date(last)
-    rows = mart_range_rows(read_flights(spark, tables_dir), read_airports(spark, tables_dir), f, t, loaded_at)
+    rows = mart_range_rows(_read_range(spark, tables_dir, f, t), read_airports(spark, tables_dir), f, t, loaded_at)
     write_day_partitions(rows.select(*MART_COLUMNS), root, utc_days(f, t), "observation_dt", MART_SCHEMA)
     return read_day_range(spark, root, MART_SCHEMA, f, t).select(*MART_COLUMNS)
 
@@ -252,7 +259,7 @@ def region_daily_status_counts(
     spark: SparkSession, tables_dir: str, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, loaded_at=dt.datetime(2025, 4, 1)
 ) -> DataFrame:
     """Mart rows of the range rolled up to dictionary region and status."""
-    rows = mart_range_rows(read_flights(spark, tables_dir), read_airports(spark, tables_dir), first, last, loaded_at)
+    rows = mart_range_rows(_read_range(spark, tables_dir, first, last), read_airports(spark, tables_dir), first, last, loaded_at)
     return rows.groupBy("observation_dt", "iso_region", "status").agg(
         F.sum("cnt").alias("cnt"),
         # A NULL code counts as one value: distinct structs keep NULL members.
@@ -264,7 +271,7 @@ def airport_type_daily_counts(
     spark: SparkSession, tables_dir: str, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, loaded_at=dt.datetime(2025, 4, 1)
 ) -> DataFrame:
     """Mart rows of the range rolled up to dictionary airport type and status."""
-    rows = mart_range_rows(read_flights(spark, tables_dir), read_airports(spark, tables_dir), first, last, loaded_at)
+    rows = mart_range_rows(_read_range(spark, tables_dir, first, last), read_airports(spark, tables_dir), first, last, loaded_at)
     return rows.groupBy("observation_dt", "type", "status").agg(
         F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("mart_rows")
     )

@@ -10,12 +10,14 @@ that came out empty are then overwritten with an empty leaf explicitly.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarmac.session import materialize
+
 
 def _month(d: dt.date) -> str:
     return f"{d.year:04d}{d.month:02d}"
@@ -31,8 +33,17 @@ def day_leaf(root: str, day: dt.date) -> str:
 
 
 def overwrite_leaf(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    """Replace the contents of one leaf directory with ``df`` (possibly empty)."""
-    df.write.mode("overwrite").format(fmt).options(**options).save(path)
+    """Replace the contents of one leaf directory with ``df`` (possibly empty).
+
+    The rows are computed into a staging table first, so a failure while they
+    are computed leaves the old contents in place.
+    """
+    materialize(df, "staged_leaf").write.mode("overwrite").format(fmt).options(**options).save(path)
+
+
+def partition_value(value: str) -> str:
+    """``value`` as Spark spells it in the name of a partition folder."""
+    return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
 
 
 def write_day_partitions(
@@ -48,24 +59,20 @@ def write_day_partitions(
     ``day_column``) and only the columns of ``schema``.  Days of ``days`` that
     have no rows are replaced by an empty leaf; other days are untouched.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     from tarmac.functions.time import day_key, month_key
 
     spark = df.sparkSession
     keyed = df.withColumn("month", month_key(day_column)).withColumn("day", day_key(day_column))
-    # The days that received rows are gathered while writing (one pass).
-    seen = Observation(f"written_days_{uuid.uuid4().hex[:8]}")
-    observed = keyed.observe(seen, F.collect_set("day").alias("days"))
+    # Staged once: the rows' own days tell which ones to clear, and a failed computation replaces nothing.
+    staged = materialize(keyed, "staged_days")
+    present = {r["day"] for r in staged.select("day").distinct().collect()}
     (
-        observed.repartition("month", "day")
+        staged.repartition("month", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "day")
         .parquet(root)
     )
-    present = set(seen.get.get("days") or [])
     empty = spark.createDataFrame([], schema)
     cleared = [d for d in sorted(set(days)) if _day(d) not in present]
     # Each empty day is its own leaf; the writes are independent.

@@ -179,13 +179,16 @@ def null_if_token(value: Column) -> Column:
 
 
 def _unique_names(names: Column) -> Column:
-    """Repeated header names get ``.1``, ``.2``... so every name is a distinct map key."""
+    """Repeated header names get the first free of ``.1``, ``.2``... so every name is a distinct map key."""
 
-    def rename(x: Column, i: Column) -> Column:
-        seen = F.size(F.filter(F.slice(names, 1, i), lambda y: y == x))
-        return F.when(seen > 0, F.concat(x, _lit("."), seen.cast("string"))).otherwise(x)
+    def rename(taken: Column, x: Column) -> Column:
+        tries = F.transform(
+            F.sequence(_lit(0), F.size(taken)), lambda k: F.when(k == 0, x).otherwise(F.concat(x, _lit("."), k.cast("string")))
+        )
+        return F.concat(taken, F.slice(F.filter(tries, lambda t: ~F.array_contains(taken, t)), 1, 1))
 
-    return F.transform(names, rename)
+    repeated = F.aggregate(names, F.array().cast("array<string>"), rename)
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(repeated)
 
 
 def _spread(files: DataFrame) -> DataFrame:
