@@ -8,6 +8,7 @@ most toxic window.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +40,7 @@ def _read(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     two[starts] = three[starts] = 0
     seconds = starts[ends - starts > 1] + 1
     three[seconds] = 0
-    triples = np.where(one > 0, 1 + (one * 7919 + two * 104729 + three * 1299709) % (_TRIPLES - 1), 0)
+    triples = np.where(one > 0, 1 + (one * 7919 + two * 104729 + three * 1299709) % (_TRIPLES - 1), 0).astype(np.int16)
     return buckets, np.column_stack([starts, ends]), triples, places
 
 
@@ -147,15 +148,27 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, seed: int = 1)
     return Scorer(*whole, network)
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> tuple[pa.Array, np.ndarray]:
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The bounded training sample: texts with ``labels.toxic`` of 0 or 1, in an order that ids scatter."""
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.octet_length("text") <= TRAIN_BYTES)
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marks.join(rows.select("doc_id", F.xxhash64("text").alias("key")).distinct(), "doc_id")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "key").limit(TRAIN_ROWS)
-    table = rows.withColumn("key", F.xxhash64("text")).join(F.broadcast(chosen), ["doc_id", "key"]).select("doc_id", "text", "toxic")
-    table = table.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-    return table["text"].combine_chunks(), table["toxic"].to_numpy()
+    return rows.withColumn("key", F.xxhash64("text")).join(F.broadcast(chosen), ["doc_id", "key"]).select("doc_id", "text", "toxic")
+
+
+def fit(sample: DataFrame) -> Scorer:
+    """Train in one task on a bounded ``sample`` (``doc_id, text, toxic``); only the small scorer comes back."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = list(batches)
+        texts = pa.chunked_array([b["text"] for b in read], pa.string()).combine_chunks()
+        marks = np.concatenate([np.zeros(0, np.int64), *(b["toxic"].to_numpy() for b in read)])
+        yield pa.RecordBatch.from_pydict({"scorer": pa.array([pickle.dumps(train(texts, marks))], pa.binary())})
+
+    ordered = sample.repartition(1).sortWithinPartitions("doc_id", "text").select("text", "toxic")
+    found = ordered.mapInArrow(learn, "scorer binary").first()
+    return pickle.loads(found["scorer"]) if found else train(pa.array([], pa.string()), np.zeros(0, np.int64))
 
 
 def toxicity(scorer: Scorer, column: str) -> F.Column:
@@ -176,7 +189,7 @@ def held_out(id_col: str = "doc_id") -> F.Column:
 def trained(spark: SparkSession, tables: str) -> Scorer:
     """A scorer for the tables' ``labels``, without the held-out documents."""
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet").where(~held_out()) for t in ("documents", "labels"))
-    return train(*labelled(docs, labels))
+    return fit(labelled(docs, labels))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:

@@ -144,7 +144,7 @@ def test_url_rules_and_model(spark):
     assert [(r["host"], r["path"], r["rule"]) for r in got] == [
         ("", "", None), ("", "", None), ("a.example.net", "/en/x", "example.net/en/"), ("net", "", None),
         ("xnet", "/", None), ("net", "/", "net/"), ("b.org", "/fr/", "org/fr/"), ("b.example.com", "/de/", "example.com/de/"),
-    ]
+    ]
     assert {r["verdict"] for r in got} <= {"allow", "block"}
     assert urls.verdicts(spark.createDataFrame([], "page_id int, url string")).count() == 0
 

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables
 from tarmac.llm import quality, secret_scan, tokens, toxicity
@@ -21,7 +22,7 @@ ODD = [
     "", None, " ", "  a  b ", "a▁ b", "a \n b", "<s> x</s>", "ＡＢ  ﬁ", "\x00 a", "tab\tb  ", "é é x",
     "don't STOP's <|endoftext|>x <|ENDOFTEXT|> a,. b,, ΣΑΣ, İ.", "x1,2. y", "one two three four five " * 40,
     "line a\nline a\n\nline b", "password = 'abcdef12' ###", "word " * 12 + "x" * 5000,
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -144,3 +145,8 @@ def test_toxicity_of_odd_texts_and_without_labels(odd):
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
     unlabelled = toxicity.train(pa.array([], pa.string()), np.array([], int))
     assert all(s < 0.3 for s in unlabelled.score(pa.array(ODD)))
+
+
+def test_toxicity_without_labelled_rows(spark, odd):
+    scorer = toxicity.fit(odd.select("doc_id", "text").withColumn("toxic", F.lit(1)).limit(0))
+    assert all(s < 0.3 for s in scorer.score(pa.array(ODD)))
