@@ -303,11 +303,11 @@ def departure_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- approximations
 
 
-def approx_distinct_flights_per_airport_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct flight numbers per UTC day and airport (HyperLogLog++).
+def approx_distinct_flights_per_airport_day(spark: SparkSession, tables_dir: str, log2_registers: int = 14) -> DataFrame:
+    """Estimated distinct flight numbers per UTC day and airport (HyperLogLog).
 
-    The sketch merges map-side, so the cost per group is fixed whatever the
-    number of rows; ``rsd`` 1% keeps estimates well inside 5%.
+    The sketch merges map-side and is as small as its group until it fills its
+    registers; 2**14 of them keep the standard error under 1%.
     """
     return (
         _timed(read_flights(spark, tables_dir))
@@ -315,7 +315,7 @@ def approx_distinct_flights_per_airport_day(spark: SparkSession, tables_dir: str
         .groupBy("observation_dt", "departure_airport")
         .agg(
             F.count(F.lit(1)).alias("flights"),
-            F.approx_count_distinct("flight_no", rsd).cast("double").alias("est_flight_nos"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("flight_no", log2_registers)).cast("double").alias("est_flight_nos"),
         )
     )
 

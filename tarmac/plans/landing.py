@@ -30,9 +30,11 @@ from tarmac.operators.csv_types import (
 from tarmac.sources.landing import (
     DEFAULT_ROOT,
     NULL_TOKENS,
+    LandingFolder,
     explode_records,
     null_if_token,
     landing_csv_files,
+    landing_objects_from_files,
     object_listing,
     parse_files,
     preview_maps,
@@ -67,12 +69,15 @@ class LandingError(ValueError):
 # ------------------------------------------------------------------ helpers
 
 
-def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_landing_objects(spark, tables_dir)
+def _objects(spark: SparkSession, source: str | LandingFolder, root: str = DEFAULT_ROOT) -> DataFrame:
+    """The landing area's objects, from the folder of the object table or from real files."""
+    if isinstance(source, LandingFolder):
+        return landing_objects_from_files(spark, source.path, root)
+    return read_landing_objects(spark, source)
 
 
-def _files(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
-    return landing_csv_files(_objects(spark, tables_dir), root)
+def _files(spark: SparkSession, tables_dir: str | LandingFolder, root: str = DEFAULT_ROOT) -> DataFrame:
+    return landing_csv_files(_objects(spark, tables_dir, root), root)
 
 
 def _day_files(files: DataFrame, day: dt.date) -> DataFrame:
@@ -189,20 +194,20 @@ def landing_file_listing(spark: SparkSession, tables_dir: str, root: str = DEFAU
     )
 
 
-def file_listing(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def file_listing(spark: SparkSession, tables_dir: str | LandingFolder, root: str = DEFAULT_ROOT) -> DataFrame:
     """Every object under the landing root, recursively, whatever its kind.
 
     The raw listing a landing job starts from: key, folder, file name, folder
     day, size and upload time, with ``is_landing_csv`` telling which objects the
     day jobs read (the others carry their ``skip_reason``).
     """
-    listing = object_listing(_objects(spark, tables_dir), root)
+    listing = object_listing(_objects(spark, tables_dir, root), root)
     return listing.where(F.col("folder").isNotNull()).select(
         "object_key", "folder", "file_name", "ds", "size_bytes", "last_modified", "is_landing_csv", "skip_reason"
     )
 
 
-def day_file_listing(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, root: str = DEFAULT_ROOT) -> DataFrame:
+def day_file_listing(spark: SparkSession, tables_dir: str | LandingFolder, day=DEFAULT_DAY, root: str = DEFAULT_ROOT) -> DataFrame:
     """One day's files (that folder only) with the greatest key marked latest."""
     d = as_date(day)
     files = _day_files(_files(spark, tables_dir, root), d).select(
@@ -220,7 +225,7 @@ def day_file_listing(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, root
     )
 
 
-def latest_file_per_day(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def latest_file_per_day(spark: SparkSession, tables_dir: str | LandingFolder, root: str = DEFAULT_ROOT) -> DataFrame:
     """Per day: number of files and the greatest key (not the latest upload)."""
     files = _files(spark, tables_dir, root).where(F.col("ds").isNotNull())
     return files.groupBy("ds").agg(
@@ -231,13 +236,13 @@ def latest_file_per_day(spark: SparkSession, tables_dir: str, root: str = DEFAUL
     )
 
 
-def landing_skipped_objects(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def landing_skipped_objects(spark: SparkSession, tables_dir: str | LandingFolder, root: str = DEFAULT_ROOT) -> DataFrame:
     """Objects no day job reads, with the first reason that applies."""
-    listing = object_listing(_objects(spark, tables_dir), root)
+    listing = object_listing(_objects(spark, tables_dir, root), root)
     return listing.where(F.col("skip_reason").isNotNull()).select("object_key", "size_bytes", F.col("skip_reason").alias("reason"))
 
 
-def recompact_late_days(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def recompact_late_days(spark: SparkSession, tables_dir: str | LandingFolder, root: str = DEFAULT_ROOT) -> DataFrame:
     """Days that received files at or after the day ended (00:00 UTC of ds + 1)."""
     files = _files(spark, tables_dir, root).where(F.col("ds").isNotNull())
     late = epoch_micros("last_modified") >= date_start_micros("ds") + F.lit(86_400_000_000)
@@ -263,14 +268,14 @@ def _inspect(parsed: DataFrame, what: str) -> DataFrame:
     )
 
 
-def inspect_latest_file(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def inspect_latest_file(spark: SparkSession, tables_dir: str | LandingFolder, root: str = DEFAULT_ROOT) -> DataFrame:
     """The greatest-keyed landing file anywhere: key, record count, first records."""
     files = _files(spark, tables_dir, root)
     key = _latest_key(files, "the landing area")
     return _inspect(parse_files(files.where(F.col("object_key") == key)), key)
 
 
-def inspect_day_latest_file(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, root: str = DEFAULT_ROOT) -> DataFrame:
+def inspect_day_latest_file(spark: SparkSession, tables_dir: str | LandingFolder, day=DEFAULT_DAY, root: str = DEFAULT_ROOT) -> DataFrame:
     """One day's latest file: key, record count, first records."""
     d = as_date(day)
     files = _day_files(_files(spark, tables_dir, root), d)
@@ -279,7 +284,7 @@ def inspect_day_latest_file(spark: SparkSession, tables_dir: str, day=DEFAULT_DA
     return out.select(F.lit(d).alias("ds"), *out.columns)
 
 
-def parse_landing_file(spark: SparkSession, tables_dir: str, object_key: str | None = None, root: str = DEFAULT_ROOT) -> DataFrame:
+def parse_landing_file(spark: SparkSession, tables_dir: str | LandingFolder, object_key: str | None = None, root: str = DEFAULT_ROOT) -> DataFrame:
     """Records of one landing object keyed by header names (default: 2025-02-14's latest)."""
     files = _files(spark, tables_dir, root)
     if object_key is None:
@@ -290,7 +295,7 @@ def parse_landing_file(spark: SparkSession, tables_dir: str, object_key: str | N
     return explode_records(parsed).select("object_key", "record_no", "fields")
 
 
-def day_records_by_name(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, root: str = DEFAULT_ROOT) -> DataFrame:
+def day_records_by_name(spark: SparkSession, tables_dir: str | LandingFolder, day=DEFAULT_DAY, root: str = DEFAULT_ROOT) -> DataFrame:
     """All records of one day's files aligned by column name, with source lineage."""
     d = as_date(day)
     day_files = _day_files(_files(spark, tables_dir, root), d)
@@ -301,12 +306,12 @@ def day_records_by_name(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, r
     )
 
 
-def landing_file_row_counts(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def landing_file_row_counts(spark: SparkSession, tables_dir: str | LandingFolder, root: str = DEFAULT_ROOT) -> DataFrame:
     """Records per landing file and whether the file has an overlong record."""
     return parse_files(_files(spark, tables_dir, root)).select("object_key", "ds", "records", "has_overlong_row")
 
 
-def landing_header_variants(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def landing_header_variants(spark: SparkSession, tables_dir: str | LandingFolder, root: str = DEFAULT_ROOT) -> DataFrame:
     """Distinct header layouts (name lists in order) and the files using each."""
     parsed = parse_files(_files(spark, tables_dir, root))
     return parsed.groupBy("header").agg(
@@ -376,7 +381,7 @@ def landing_status_counts(spark: SparkSession, tables_dir: str, root: str = DEFA
 
 def landing_daily_summary(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Per folder day: files, bytes, readable records, unreadable files, other objects."""
-    listing = object_listing(_objects(spark, tables_dir), root)
+    listing = object_listing(_objects(spark, tables_dir, root), root)
     files = listing.where(F.col("is_landing_csv") & F.col("ds").isNotNull())
     per_file = parse_files(files).select("ds", "size_bytes", "records", "has_overlong_row")
     per_day = per_file.groupBy("ds").agg(
@@ -405,15 +410,17 @@ def landing_duplicate_records(spark: SparkSession, tables_dir: str, root: str =
     """Event ids sent more than once, across files and days."""
     events = conformed_events(spark, tables_dir, root).where(F.col("event_id").isNotNull())
     signature = F.struct("flight_no", "dep_airport", "sched_dep", "status")
-    per_id = events.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("object_key").alias("files"),
-        F.count_distinct("ds").alias("days"),
-        F.count_distinct(signature).alias("_variants"),
+    # One row per id and file first; a file lies in one day, so only the days still need a distinct count.
+    per_file = events.groupBy("event_id", "ds", "object_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(signature).alias("_least"), F.max(signature).alias("_most")
     )
-    return per_id.where(F.col("occurrences") >= 2).select(
-        "event_id", "occurrences", "files", "days", (F.col("_variants") == 1).alias("identical")
+    per_id = per_file.groupBy("event_id").agg(
+        F.sum("_n").alias("occurrences"),
+        F.count(F.lit(1)).alias("files"),
+        F.count_distinct("ds").alias("days"),
+        F.min("_least").eqNullSafe(F.max("_most")).alias("identical"),
     )
+    return per_id.where(F.col("occurrences") >= 2)
 
 
 def landing_event_day_mismatch(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:

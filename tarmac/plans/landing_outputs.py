@@ -10,9 +10,10 @@
 
 Input is validated with one aggregate before anything is written, so a day
 with no files or with an overlong record fails clearly and keeps its old
-output.  Multi-day jobs group the days by their inferred schema and write each
-group once with dynamic partition overwrite: the number of writes is the
-number of distinct schemas, not of days.
+output.  Multi-day jobs group the days by their inferred schema, store the
+parsed records once by group, and write each group from its own part with
+dynamic partition overwrite: the number of writes is the number of distinct
+schemas, not of days, and no write reads another group's records.
 """
 
 from __future__ import annotations
@@ -37,9 +38,9 @@ from tarmac.functions.time import as_date
 from tarmac.operators.core import broadcast_if_small
 from tarmac.operators.csv_types import SPARK_TYPES, file_column_stats, infer_types, typed_value
 from tarmac.plans.landing import DEFAULT_DAY, LandingError, _check_readable, _day_files, _files, _latest_key, recompact_late_days
-from tarmac.session import materialize, output_root
+from tarmac.session import fresh_checkpoint, materialize, output_root
 from tarmac.sinks.partitions import overwrite_leaf, partition_value, run_writes
-from tarmac.sources.landing import DEFAULT_ROOT, explode_records, parse_files
+from tarmac.sources.landing import DEFAULT_ROOT, LandingFolder, explode_records, parse_files
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -105,12 +106,30 @@ def _collect_schemas(schemas: DataFrame, key: str | None) -> dict:
     return dict(out)
 
 
+def _by_schema(records: DataFrame, key: str, by_key: dict) -> list[tuple[tuple, list, DataFrame]]:
+    """Each distinct schema of ``by_key`` with its keys and their records.
+
+    The records are parsed and stored once, partitioned by schema.
+    """
+    groups: dict[tuple, list] = defaultdict(list)
+    for value, schema in by_key.items():
+        groups[tuple(schema)].append(value)
+    spark = records.sparkSession
+    kept = records.select("ds", "object_key", "file_name", "record_no", "fields")
+    pairs = [(value, number) for number, values in enumerate(groups.values()) for value in values]
+    numbers = spark.createDataFrame(pairs, StructType([records.schema[key], StructField("_schema", LongType())]))
+    folder = fresh_checkpoint(spark, "records_by_schema")
+    kept.join(broadcast_if_small(numbers), key).write.partitionBy("_schema").parquet(folder)
+    stored = spark.read.schema(StructType([*kept.schema.fields, StructField("_schema", LongType())])).parquet(folder)
+    return [(schema, values, stored.where(F.col("_schema") == n).drop("_schema")) for n, (schema, values) in enumerate(groups.items())]
+
+
 # --------------------------------------------------------------- compaction
 
 
 def compact_day(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | LandingFolder,
     day=DEFAULT_DAY,
     out_root: str | None = None,
     root: str = DEFAULT_ROOT,
@@ -142,7 +161,7 @@ def compact_day(
 
 
 def compact_all_days(
-    spark: SparkSession, tables_dir: str, out_root: str | None = None, root: str = DEFAULT_ROOT, days=None
+    spark: SparkSession, tables_dir: str | LandingFolder, out_root: str | None = None, root: str = DEFAULT_ROOT, days=None
 ) -> DataFrame:
     """Compact every landing day (or only ``days``) into its own ``ds=`` partition in one job.
 
@@ -165,11 +184,8 @@ def compact_all_days(
         records = explode_records(good)
         schemas = _schemas(good, ["ds"]).persist(StorageLevel.MEMORY_AND_DISK)
         by_day = _collect_schemas(schemas, "ds")
-        groups: dict[tuple, list[dt.date]] = defaultdict(list)
-        for day, schema in by_day.items():
-            groups[tuple(schema)].append(day)
-        def write_group(schema: tuple, days: list) -> None:
-            chunk = records.where(F.col("ds").isin(*days))
+
+        def write_group(schema: tuple, days: list[dt.date], chunk: DataFrame) -> None:
             if _holds(schema, "ds"):
                 for day in days:
                     overwrite_leaf(chunk.where(F.col("ds") == day).select(*_typed_select(list(schema))), f"{out}/ds={day}")
@@ -185,7 +201,7 @@ def compact_all_days(
             )
 
         # One write per distinct day schema; the groups touch disjoint days.
-        run_writes([lambda s=schema, d=days: write_group(s, d) for schema, days in groups.items()])
+        run_writes([lambda g=group: write_group(*g) for group in _by_schema(records, "ds", by_day)])
         # Days whose files hold headers only have no partition to overwrite: theirs are emptied.
         bare = good.groupBy("ds").agg(F.sum("records").alias("n"), F.array_distinct(F.flatten(F.collect_list("columns"))).alias("header"))
         bare = bare.where((F.col("n") == 0) & (F.size("header") > 0)).collect()
@@ -223,9 +239,6 @@ def _write_csv_copies(parsed_ok: DataFrame, dest: str, fmt: str = "csv") -> None
     schemas = _schemas(parsed_ok, ["object_key"])
     # Header order is the file's own header order.
     by_file = _collect_schemas(schemas, "object_key")
-    groups: dict[tuple, list[str]] = defaultdict(list)
-    for key, schema in by_file.items():
-        groups[tuple(schema)].append(key)
     options = CSV_WRITE_OPTIONS if fmt == "csv" else {}
 
     def written(schema: tuple) -> tuple[list, dict]:
@@ -239,8 +252,7 @@ def _write_csv_copies(parsed_ok: DataFrame, dest: str, fmt: str = "csv") -> None
     def leaf(row) -> str:
         return f"{dest}/ds={row['ds']}/source_file={partition_value(row['file_name'])}"
 
-    def write_group(schema: tuple, keys: list) -> None:
-        chunk = records.where(F.col("object_key").isin(*keys))
+    def write_group(schema: tuple, keys: list[str], chunk: DataFrame) -> None:
         columns, csv = written(schema)
         if _holds(schema, "ds", "source_file"):
             for r in parsed_ok.where(F.col("object_key").isin(*keys)).select("object_key", "ds", "file_name").collect():
@@ -261,7 +273,7 @@ def _write_csv_copies(parsed_ok: DataFrame, dest: str, fmt: str = "csv") -> None
         )
 
     # One write per distinct file schema; the groups touch disjoint files.
-    run_writes([lambda s=schema, k=keys: write_group(s, k) for schema, keys in groups.items()])
+    run_writes([lambda g=group: write_group(*g) for group in _by_schema(records, "object_key", by_file)])
     # A file without records has no partition to overwrite: its copy is the header alone.
     bare = parsed_ok.where((F.col("records") == 0) & (F.size("columns") > 0)).select("ds", "file_name", "columns").collect()
     spark = parsed_ok.sparkSession
@@ -270,7 +282,7 @@ def _write_csv_copies(parsed_ok: DataFrame, dest: str, fmt: str = "csv") -> None
 
 def copy_latest_file(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | LandingFolder,
     day=DEFAULT_DAY,
     dest_root: str | None = None,
     root: str = DEFAULT_ROOT,
@@ -295,7 +307,7 @@ def copy_latest_file(
 
 
 def copy_latest_file_each_day(
-    spark: SparkSession, tables_dir: str, dest_root: str | None = None, root: str = DEFAULT_ROOT
+    spark: SparkSession, tables_dir: str | LandingFolder, dest_root: str | None = None, root: str = DEFAULT_ROOT
 ) -> DataFrame:
     """The latest-file copy for every landing day, in one job; failed days write nothing."""
     dest = (dest_root or output_root(spark, "landing_copies")).rstrip("/")
@@ -319,13 +331,13 @@ def copy_latest_file_each_day(
     return result
 
 
-def recompact_days(spark: SparkSession, tables_dir: str, days, out_root: str | None = None, root: str = DEFAULT_ROOT) -> DataFrame:
+def recompact_days(spark: SparkSession, tables_dir: str | LandingFolder, days, out_root: str | None = None, root: str = DEFAULT_ROOT) -> DataFrame:
     """Compact the listed days again (e.g. days with late files), in one job, with per-day status."""
     return compact_all_days(spark, tables_dir, out_root, root, days=list(days))
 
 
 def recompact_days_with_late_files(
-    spark: SparkSession, tables_dir: str, out_root: str | None = None, root: str = DEFAULT_ROOT
+    spark: SparkSession, tables_dir: str | LandingFolder, out_root: str | None = None, root: str = DEFAULT_ROOT
 ) -> DataFrame:
     """Compact every day again that received files after it ended; returns those days and their late files."""
     late = materialize(recompact_late_days(spark, tables_dir, root), "late_days")

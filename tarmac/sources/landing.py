@@ -7,7 +7,7 @@ body is parsed on the executors with built-in regular-expression and array
 functions (no Python in the row path):
 
 * a leading byte-order mark is dropped;
-* outside quotes, CRLF, LF (or a lone CR) ends a line; blank lines are skipped;
+* outside quotes, CRLF or LF ends a line, a lone CR is text; blank lines are skipped;
 * a field in double quotes may hold commas, line breaks and doubled quotes;
 * nothing is trimmed; the first line gives the column names;
 * later lines are records numbered from 1 in file order; a short record has
@@ -25,11 +25,24 @@ object cannot be split, because quote state is only known from its start.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_ROOT = "landing/flight_events/"
 
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """A landing area kept as real files: ``path`` is the folder or bucket that holds the root.
+
+    Every landing job takes one in place of its tables' folder.
+    """
+
+    path: str
+
+
 # Field values read as missing, exactly as spelled (case-sensitive).
 NULL_TOKENS = (
     "",
@@ -58,9 +71,10 @@ NULL_TOKENS = (
 # Possessive quantifiers keep the Java regex engine from backtracking, so
 # the cost is linear in the body length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED}[^,\r\n]*+|[^,\r\n]*+)"
-# A line: fields separated by commas, ended by a line break.
-_LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r)"
+_RUN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf"(?:{_QUOTED}{_RUN}|{_RUN})"
+# A line: fields separated by commas, ended by a line break or the body's end.
+_LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 # Fields of one line with a comma appended: each match consumes its comma.
 _FIELD_WITH_COMMA = rf"({_FIELD}),"
 _UNQUOTE = rf'(?s)^"((?:[^"]++|"")*+)"(.*)$'
@@ -132,7 +146,7 @@ def landing_objects_from_files(spark: SparkSession, path: str, root: str = DEFAU
         F.col("modificationTime").alias("last_modified"),
         F.lit(None).cast("string").alias("etag"),
         F.lit(None).cast("string").alias("storage_class"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
@@ -167,8 +181,8 @@ def split_lines(body: Column) -> Column:
     bodies with quotes take the quote-aware pattern.
     """
     text = F.regexp_replace(body, r"^\uFEFF", "")
-    by_pattern = F.regexp_extract_all(F.concat(text, _lit("\n")), _lit(_LINE), 1)
-    by_breaks = F.split(text, "\r\n|\n|\r", -1)
+    by_pattern = F.regexp_extract_all(text, _lit(_LINE), 1)
+    by_breaks = F.split(text, "\r?\n", -1)
     lines = F.when(F.instr(text, '"') == 0, by_breaks).otherwise(by_pattern)
     return F.filter(lines, lambda x: x != "")
 
