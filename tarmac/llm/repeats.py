@@ -164,6 +164,7 @@ def _ranked(rows: DataFrame, name: str) -> DataFrame:
 
     Of runs that share their first digit only, each different one goes on, and
     one copy stands for all; copies are settled, so they are no longer ``open``.
+    Runs that neither go on nor have open copies are done with and left out.
     """
     rows = materialize(rows, name)
     one = F.min(F.struct(*_KEY, "start")).alias("one")
@@ -171,7 +172,8 @@ def _ranked(rows: DataFrame, name: str) -> DataFrame:
     mixed = rows.groupBy("digit").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least < most")
     ranked = rows.join(copies, "whole").join(mixed.select("digit", F.lit(True).alias("mixed")), "digit", "left")
     chosen = F.col("mixed") & ((F.col("copies") == 1) | F.struct(*_KEY, "start").eqNullSafe(F.col("one")))
-    return materialize(ranked.select(*_KEY, *_RUN[:4], "copies", F.coalesce(chosen, F.lit(False)).alias("apart")), f"ranked_{name}")
+    ranked = ranked.select(*_KEY, *_RUN[:4], "copies", F.coalesce(chosen, F.lit(False)).alias("apart"))
+    return materialize(ranked.where("apart or (open and copies > 1)"), f"ranked_{name}")
 
 
 def _apart(ranked: DataFrame) -> DataFrame:
