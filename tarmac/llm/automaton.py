@@ -86,7 +86,7 @@ class _Graph:
 
 
 class Automaton:
-    """Finds texts that hold a match of any of the ``patterns``.
+    """Finds where texts hold a match of any of the ``patterns``.
 
     The patterns are joined, made deterministic by subset construction, and
     minimised.  ``moves[state * kinds + kind_of[byte]]`` is the next state, scaled
@@ -140,20 +140,20 @@ class Automaton:
         # After these bytes every search begins anew, whatever came before.
         self.resets = (table * kinds == self.start)[~accepts[one]].all(axis=0)[self.kind_of]
 
-    def find(self, data: np.ndarray, offsets: np.ndarray, lane: int = 1024) -> np.ndarray:
-        """For each text between ``offsets``, whether it holds a match.
+    def find(self, data: np.ndarray, offsets: np.ndarray, lane: int = 1024) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the stretches that hold a match, in order; no match reaches beyond its stretch.
 
-        All texts advance together, byte by byte.  Long ones are cut behind bytes
-        that reset the search, so the cuts hide no match.
+        All stretches advance together, byte by byte.  ``offsets`` part the texts.
+        Long texts are cut behind bytes that reset the search, between characters.
         """
-        cuts = np.flatnonzero(self.resets[data]) + 1
+        cuts = np.flatnonzero(self.resets[data[:-1]] & (data[1:] & 0xC0 != 0x80)) + 1
         if len(cuts):
             cuts = cuts[np.searchsorted(cuts, np.arange(lane, len(data), lane)).clip(max=len(cuts) - 1)]
         starts = np.union1d(cuts, offsets[:-1]).astype(np.int64)
         starts = starts[starts < len(data)]
-        lengths = np.diff(starts, append=len(data))
-        order = np.argsort(-lengths, kind="stable")
-        begins, lengths = starts[order], lengths[order]
+        sizes = np.diff(starts, append=len(data))
+        order = np.argsort(-sizes, kind="stable")
+        begins, lengths = starts[order], sizes[order]
         kinds = self.kind_of[data]
         state = np.full(len(begins), self.start, np.int32)
         highest = state.copy()
@@ -162,6 +162,5 @@ class Automaton:
             now = self.moves.take(state[:n] + kinds.take(begins[:n] + step))
             state[:n] = now
             np.maximum(highest[:n], now, out=highest[:n])
-        found = np.zeros(len(offsets) - 1, bool)
-        found[np.searchsorted(offsets, begins[highest >= self.accepting], "right") - 1] = True
-        return found
+        held = np.sort(order[highest >= self.accepting])
+        return starts[held], starts[held] + sizes[held]

@@ -1,4 +1,4 @@
-"""Secrets in texts: one automaton pass over all bytes, exact spans where it finds something."""
+"""Secrets in texts: one automaton pass over all bytes, exact spans in the stretches that it finds."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,8 @@ RULES = (
 def _automaton(rules: tuple[Rule, ...]) -> Automaton:
     """The automaton of the rules.
 
-    Behind a literal start any count of characters will do: that adds few texts
-    to look at, and counting runs for several rules at once would multiply states.
+    Behind a literal start any count of characters will do: that adds few
+    stretches to look at, and counting runs for several rules at once would multiply states.
     """
     return Automaton([r.pattern if r.pattern[0] == "[" else re.sub(r"\{\d+,\d*\}", "+", r.pattern) for r in rules])
 
@@ -62,13 +63,17 @@ def _automaton(rules: tuple[Rule, ...]) -> Automaton:
 def find(texts: pa.Array, rules: tuple[Rule, ...] = RULES) -> Iterator[list[tuple[str, int, int]]]:
     """For each text its spans ``kind, start, end`` in characters, by start, then in the rules' order."""
     automaton = _automaton(rules)
-    for first, data, offsets in text.blocks(texts, 8 << 20):
-        for i, held in enumerate(automaton.find(data, offsets).tolist()):
-            if held:
-                value = texts[first + i].as_py()
-                yield sorted(((r.kind, *span) for r in rules for span in r.spans(value)), key=lambda s: s[1])
-            else:
-                yield []
+    for _, data, offsets in text.blocks(texts, 8 << 20):
+        found: list[list[tuple[str, int, int]]] = [[] for _ in offsets[1:]]
+        begins, ends = automaton.find(data, offsets)
+        if len(begins):
+            rows = np.searchsorted(offsets, begins, "right") - 1
+            characters = np.cumsum(data & 0xC0 != 0x80, dtype=np.int32) - (data & 0xC0 != 0x80)  # those before each byte
+            before = characters[begins] - characters[offsets[rows]]
+            for row, begin, end, shift in zip(rows.tolist(), begins.tolist(), ends.tolist(), before.tolist()):
+                value = data[begin:end].tobytes().decode()
+                found[row] += sorted(((r.kind, a + shift, b + shift) for r in rules for a, b in r.spans(value)), key=lambda s: s[1])
+        yield from found
 
 
 def secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

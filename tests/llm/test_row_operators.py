@@ -94,7 +94,7 @@ def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
 def test_secret_spans_equal_single_patterns():
     draw = random.Random(1)
     parts = ["token", "secret", "=", ":", " ", "a", "b0f", "AKIA", "ZZZZ", "1234567890abcdef", "\n", "'", "é"]  # invented
-    texts = [*ODD, "secret=token: abcdefgh", "AKIAAKIA" + "A" * 13, "ſecret=abcdefgh", "é api_key:" + " " * 3000 + "z" * 8, "f" * 5000]
+    texts = [*ODD, "secret=token: abcdefgh", "AKIAAKIA" + "A" * 13, "ſecret=abcdefgh", "é api_key:" + " " * 3000 + "z" * 8, "f" * 5000, "é語, " * 900 + "token=abcdef1, é " + "x, " * 900 + "c0ffee" * 5 + "語"]
     texts += ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(300)]
     rules = secret_scan.RULES[:3]
     assert list(secret_scan.find(pa.array(texts), rules)) == [plain_secrets(t) for t in texts]
