@@ -150,7 +150,7 @@ def status_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rows",
         "flights",
         folded.alias("folded"),
-        (F.col("rows") / F.sum("rows").over(Window.partitionBy())).alias("share"),
+        (F.col("rows") / per_status.agg(F.sum("rows")).scalar()).alias("share"),
     )
 
 
@@ -350,7 +350,7 @@ def approx_top_departure_airports(spark: SparkSession, tables_dir: str, min_shar
 
     The per-code counts are exact (a partial aggregation whose output has one
     row per code), which is within any error bound; codes below ``min_share``
-    are left out.  The total comes from a window over the per-code rows only.
+    are left out.
     """
     per_code = (
         read_flights(spark, tables_dir)
@@ -358,9 +358,5 @@ def approx_top_departure_airports(spark: SparkSession, tables_dir: str, min_shar
         .groupBy("departure_airport")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    total = F.sum("_n").over(Window.partitionBy())
-    return (
-        per_code.withColumn("_total", total)
-        .where(F.col("_n") >= F.col("_total") * F.lit(min_share))
-        .select("departure_airport", F.col("_n").cast("double").alias("est_flights"))
-    )
+    total = per_code.agg(F.sum("_n")).scalar()
+    return per_code.where(F.col("_n") >= total * F.lit(min_share)).select("departure_airport", F.col("_n").cast("double").alias("est_flights"))

@@ -1,112 +1,80 @@
-"""Idempotent change logs for streaming micro-batches in update mode.
+"""Current values of streaming aggregates, kept as whole-day snapshots.
 
 Structured Streaming's update mode emits, per micro-batch, the groups whose
-aggregate changed, each with its full current value.  Each micro-batch is
-written as its own ``part_day=<day>/epoch=<batch id>`` partitions with dynamic
-partition overwrite: one write job, nothing read back, and a replayed
-micro-batch (after a failure) rewrites exactly its own partitions.  The current
-value of a key is the one from its greatest epoch, which readers take with
-``max_by`` (a partial aggregation), pruning to the days they need.
+aggregate changed, each with its full current value.  Each micro-batch merges
+them into the days it touches and writes those days whole, as
+``part_day=<day>/slot=<0 or 1>``.  A day's new snapshot replaces the one before
+its last, so a day never has more than two partitions, and the last committed
+snapshot stays in place while the next one is written.  A micro-batch that is
+replayed after a failure starts from the same snapshot and writes the same one.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from tarmac.session import materialize
+
 PART = "part_day"
+SLOT = "slot"
 EPOCH = "epoch"
 
 
-def append_changes(batch: DataFrame, root: str, epoch_id: int, day: Column) -> list:
-    """Write one micro-batch's changed groups as its own (day, epoch) partitions.
+def _snapshots(spark: SparkSession, root: str, schema: StructType, days: Sequence | None) -> DataFrame:
+    """Both snapshots of each day; every row carries the epoch that wrote it."""
+    full = StructType([*schema.fields, StructField(EPOCH, LongType()), StructField(PART, DateType()), StructField(SLOT, IntegerType())])
+    try:
+        stored = spark.read.schema(full).parquet(root)
+    except AnalysisException:  # nothing written yet
+        return spark.createDataFrame([], full)
+    return stored.where(F.col(PART).isin(*days)) if days is not None else stored
+
+
+def _last(stored: DataFrame) -> DataFrame:
+    """The rows of each day's last snapshot; one row per day decides which that is."""
+    last = stored.groupBy(PART).agg(F.max(EPOCH).alias(EPOCH))
+    return stored.join(last, [PART, EPOCH])
+
 
-    Returns the days the micro-batch touched, gathered while writing (the
-    micro-batch is computed once).
+def merge_changes(batch: DataFrame, root: str, epoch_id: int, day: Column, keys: Sequence[str]) -> list:
+    """Merge one micro-batch's changed groups into the snapshots of the days it touches.
+
+    ``keys`` name a group and ``day`` (never null) is the same for all values of a
+    group.  Returns the touched days.
     """
-    seen = Observation(f"changed_days_{uuid.uuid4().hex[:8]}")
-    keyed = batch.withColumn(PART, day.cast("date")).withColumn(EPOCH, F.lit(int(epoch_id)).cast("long"))
+    spark, schema = batch.sparkSession, batch.schema
+    changes = materialize(batch.withColumn(PART, day.cast("date")), "changed_groups")
+    days = sorted(r[PART] for r in changes.select(PART).distinct().collect())
+    if not days:
+        return []
+    before = _last(_snapshots(spark, root, schema, days).where(F.col(EPOCH) < epoch_id))
+    rows = before.unionByName(changes.withColumns({EPOCH: F.lit(epoch_id).cast("long"), SLOT: F.lit(None).cast("int")}))
+    values = [c for c in schema.names if c not in keys]
+    merged = rows.groupBy(PART, *keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_value"))
+    used = {r[PART]: r[SLOT] for r in before.select(PART, SLOT).distinct().collect()}  # one row per touched day
+    free = F.col(PART).isin(*[d for d, slot in used.items() if slot == 0]).cast("int") if used else F.lit(0)
     (
-        keyed.observe(seen, F.collect_set(PART).alias("days"))
+        merged.select(*keys, "_value.*", F.lit(epoch_id).cast("long").alias(EPOCH), PART, free.alias(SLOT))
         .repartition(PART)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART, EPOCH)
+        .partitionBy(PART, SLOT)
         .parquet(root)
     )
-    return sorted(seen.get.get("days") or [])
-
-
-def _read_log(spark: SparkSession, root: str, schema: StructType, days: Sequence | None) -> DataFrame | None:
-    full = StructType(list(schema.fields) + [StructField(PART, DateType()), StructField(EPOCH, LongType())])
-    try:
-        log = spark.read.schema(full).parquet(root)
-    except AnalysisException:
-        return None
-    return log.where(F.col(PART).isin(*days)) if days is not None else log
-
-
-def _latest(log: DataFrame, schema: StructType, keys: Sequence[str], keep_day: bool) -> DataFrame:
-    # A key always lands in the same day partition, so grouping by it too changes nothing.
-    group = [*keys, PART] if keep_day else list(keys)
-    values = [c for c in schema.names if c not in keys]
-    latest = log.groupBy(*group).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))
-    flat = latest.select(*group, *[F.col("_v")[c].alias(c) for c in values])
-    return flat.select(*schema.names, *([PART] if keep_day else []))
-
-
-def latest_values(
-    spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], days: Sequence | None = None
-) -> DataFrame:
-    """The current row of every key: the one written by the greatest epoch.
-
-    ``schema`` is the batch schema (without the partition columns).  ``days``
-    restricts the read to those ``part_day`` partitions.
-    """
-    log = _read_log(spark, root, schema, days)
-    if log is None:
-        return spark.createDataFrame([], schema)
-    return _latest(log, schema, keys, keep_day=False)
+    return days
 
 
-def compact_changes(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], days: Sequence) -> None:
-    """Fold the epochs of each listed day into one partition holding its current rows.
+def latest_values(spark: SparkSession, root: str, schema: StructType, days: Sequence | None = None) -> DataFrame:
+    """The current row of every group, from the last snapshot of each day.
 
-    Meant for days the stream no longer changes, or while it is stopped.  The
-    folded rows carry the greatest epoch among the listed days, so values a
-    later micro-batch writes (with a higher epoch) still win.  The folded rows
-    are first written to the shared checkpoint folder, then each day's folder
-    is replaced as a whole; the days are independent writes.
+    ``schema`` is the micro-batches' schema.  ``days`` restricts the read to those days.
     """
-    from tarmac.session import materialize
-    from tarmac.sinks.partitions import run_writes
-
-    days = sorted(set(days))
-    log = _read_log(spark, root, schema, days) if days else None
-    if log is None:
-        return
-    top = log.agg(F.max(EPOCH).alias("e")).first()["e"]
-    if top is None:
-        return
-    folded = materialize(_latest(log, schema, keys, keep_day=True), "change_log_fold")
-
-    def replace(day) -> None:
-        (
-            folded.where(F.col(PART) == F.lit(day))
-            .drop(PART)
-            .withColumn(EPOCH, F.lit(int(top)).cast("long"))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .partitionBy(EPOCH)
-            .parquet(f"{root.rstrip('/')}/{PART}={day.isoformat()}")
-        )
-
-    run_writes([lambda d=d: replace(d) for d in days])
+    return _last(_snapshots(spark, root, schema, days)).select(*schema.names)
 
 
 def overwrite_snapshot(batch: DataFrame, root: str) -> None:

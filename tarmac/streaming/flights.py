@@ -17,8 +17,8 @@ checkpoint neither loses nor double-counts rows.
 * :func:`status_mart` - keeps the mart current: counts per (day, airport,
   status) in state, and each micro-batch rewrites whole the days it touched.
 
-Changed groups are kept as an idempotent change log (:mod:`tarmac.sinks.upsert`):
-one write per micro-batch, the current value of a key being its latest epoch's.
+Changed groups are merged into whole-day snapshots (:mod:`tarmac.sinks.upsert`), of
+which a day keeps the last two, however many micro-batches touch it.
 """
 
 from __future__ import annotations
@@ -32,12 +32,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.streaming import start_query
 
 from tarmac.functions.time import epoch_micros, next_utc_midnight_micros, ntz_literal, utc_date
-from tarmac.operators.core import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, measured_size
 from tarmac.plans.mart import MART_COLUMNS, MART_SCHEMA, enrich_counts
 from tarmac.sinks.partitions import write_day_partitions
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from tarmac.sinks.upsert import append_changes, latest_values
+from tarmac.sinks.upsert import latest_values, merge_changes
 from tarmac.sources.tables import DICTIONARY_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 DAILY_WINDOW_KEYS = ("window_start", "departure_airport", "status")
@@ -88,7 +87,7 @@ def daily_window_counts(
     """Maintain daily window counts in ``out_root`` (day-partitioned Parquet)."""
 
     def log(batch: DataFrame, epoch: int) -> None:
-        append_changes(batch, out_root, epoch, utc_date("window_start"))
+        merge_changes(batch, out_root, epoch, utc_date("window_start"), DAILY_WINDOW_KEYS)
 
     writer = daily_window_aggregate(stream).writeStream.outputMode("update").foreachBatch(log)
     return start_query(writer, checkpoint, trigger, state_partitions)
@@ -96,7 +95,7 @@ def daily_window_counts(
 
 def read_daily_window_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Current count of every (window, airport, status)."""
-    return latest_values(spark, out_root, DAILY_WINDOW_SCHEMA, DAILY_WINDOW_KEYS)
+    return latest_values(spark, out_root, DAILY_WINDOW_SCHEMA)
 
 
 # ------------------------------------------------------ watermarked days
@@ -133,7 +132,7 @@ def watermarked_daily_counts(
     """Maintain the per-arrival-day partial counts of accepted rows in ``out_root``."""
 
     def log(batch: DataFrame, epoch: int) -> None:
-        append_changes(batch, out_root, epoch, F.col("observation_dt"))
+        merge_changes(batch, out_root, epoch, F.col("observation_dt"), ("arrival_day", *DAY_KEYS))
 
     writer = watermarked_partials(stream, grace, lateness).writeStream.outputMode("update").foreachBatch(log)
     return start_query(writer, checkpoint, trigger, state_partitions)
@@ -141,7 +140,7 @@ def watermarked_daily_counts(
 
 def read_watermarked_daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Final daily counts: the current partial counts summed over arrival days."""
-    partials = latest_values(spark, out_root, PARTIAL_SCHEMA, ("arrival_day", *DAY_KEYS))
+    partials = latest_values(spark, out_root, PARTIAL_SCHEMA)
     return partials.groupBy(*DAY_KEYS).agg(F.sum("cnt").cast("long").alias("cnt"))
 
 
@@ -190,19 +189,17 @@ def status_mart(
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     dictionary = dictionary.select(*DICTIONARY_COLUMNS)
-    # Measured once when the query starts, not in every micro-batch.
-    small = measured_size(dictionary)
-    small_enough = small[0] <= BROADCAST_MAX_ROWS and small[1] <= BROADCAST_MAX_BYTES
 
     def publish(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        days = append_changes(batch, counts_root, epoch, F.col("observation_dt"))
+        days = merge_changes(batch, counts_root, epoch, F.col("observation_dt"), DAY_KEYS)
         if not days:
             return
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        current = latest_values(spark, counts_root, DAY_COUNT_SCHEMA, DAY_KEYS, days)
+        current = latest_values(spark, counts_root, DAY_COUNT_SCHEMA, days)
         day_counts = current.withColumn("loaded_dttm", ntz_literal(loaded_at))
-        rows = enrich_counts(day_counts, dictionary, broadcast=small_enough).select(*MART_COLUMNS)
+        # The dictionary is measured again in each micro-batch, as it may grow while the query runs.
+        rows = enrich_counts(day_counts, dictionary).select(*MART_COLUMNS)
         write_day_partitions(rows, mart_root, days, "observation_dt", MART_SCHEMA)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)

@@ -212,31 +212,22 @@ def test_ingest_from_a_landing_folder_restarts_without_repeats(spark, base):
     assert [r["object_key"].rsplit("/", 1)[-1] for r in spark.read.parquet(paths["quarantine"]).collect()] == ["c.csv"]
 
 
-def test_change_log_compaction_keeps_current_values(spark, base):
-    from tarmac.sinks.upsert import PART, compact_changes
-
-    folder = tables("sf0.001")
-    out, state, src = (os.path.join(base, k) for k in ("out", "state", "source"))
-    first, second = _split(read_flights(spark, folder), "recorded_at")
-
-    def run():
-        q = S.daily_window_counts(S.flights_stream(spark, src, 2), out, state)
-        q.awaitTermination()
-        assert q.exception() is None
-
-    _append(first, src)
-    run()
-    before = spark_rows(S.read_daily_window_counts(spark, out))
-    days = sorted({r[PART] for r in spark.read.parquet(out).select(PART).distinct().collect()})
-    compact_changes(spark, out, S.DAILY_WINDOW_SCHEMA, S.DAILY_WINDOW_KEYS, days)
-    assert spark_rows(S.read_daily_window_counts(spark, out)) == before
+def test_days_keep_two_snapshots_however_many_batches_touch_them(spark, base):
+    from tarmac.sinks.upsert import PART, latest_values, merge_changes
+
+    out = os.path.join(base, "out")
+    keys, day = ["airport", "status"], F.col("day")
+    days = [dt.date(2025, 2, 14), dt.date(2025, 2, 15)]
+    want = {}
+    for epoch in range(7):
+        changed = [(days[epoch % 2], None if epoch == 4 else f"A{epoch % 3}", None, epoch), (days[0], "hub", "ok", 10 * epoch)]
+        want |= {row[:3]: row[3] for row in changed}
+        batch = spark.createDataFrame(changed, "day date, airport string, status string, cnt long")
+        for _ in range(2 if epoch in (3, 6) else 1):  # some micro-batches are replayed after a failure
+            assert merge_changes(batch, out, epoch, day, keys) == sorted({row[0] for row in changed})
+        got = latest_values(spark, out, batch.schema).collect()
+        assert len(got) == len(want) and {tuple(r)[:3]: r["cnt"] for r in got} == want
+    assert merge_changes(batch.limit(0), out, 7, day, keys) == []
+    assert {r["day"] for r in latest_values(spark, out, batch.schema, days[1:]).collect()} == {days[1]}
     for d in days:
-        epochs = [p for p in os.listdir(os.path.join(out, f"{PART}={d.isoformat()}")) if p.startswith("epoch=")]
-        assert len(epochs) == 1
-    _append(second, src)
-    run()
-    got = S.read_daily_window_counts(spark, out).select(
-        F.to_date("window_start").alias("d"), "departure_airport", "status", "cnt"
-    )
-    want = flight_reports.daily_status_counts(read_flights(spark, folder))
-    assert spark_rows(got) == spark_rows(want)
+        assert len([p for p in os.listdir(os.path.join(out, f"{PART}={d.isoformat()}")) if p.startswith("slot=")]) == 2
