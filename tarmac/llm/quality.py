@@ -63,7 +63,7 @@ def _one_word_text(m: Measured) -> bool:
 
 
 RULES = (
-    Rule("symbols", lambda m: m.symbols > 0.3 * m.word_chars),
+    Rule("symbols", lambda m: m.symbols > 0.1 * m.words),
     Rule("word_length", lambda m: not 2 <= m.word_chars / m.words <= 30),
     Rule("repeated_lines", lambda m: m.repeated_lines > 0.5 * (1 + np.count_nonzero(m.data == 10))),
     Rule("digits", lambda m: np.count_nonzero(_DIGITS[m.data]) > 0.7 * m.word_chars),

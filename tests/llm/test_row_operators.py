@@ -76,6 +76,13 @@ def test_quality_verdicts_do_not_depend_on_the_order_of_rules(odd):
     assert kept[0] == kept[1]
 
 
+def test_menus_are_rejected_for_their_symbols(spark):
+    menu = " ".join(f"Entry{i} page{i} |" for i in range(20))  # made up for the test, as is the prose
+    prose = " ".join(f"word{i}" for i in range(30)) + " R&D costs $5 #1"
+    got = quality.quality(spark.createDataFrame([(1, menu), (2, prose)], "doc_id int, text string")).collect()
+    assert {r["doc_id"]: r["rejected_by"] for r in got} == {1: "symbols", 2: None}
+
+
 def test_rules_that_reject_more_for_less_come_first():
     slow = quality.Rule("slow", lambda m: sum(range(20_000)) < 0)
     quick = quality.Rule("quick", lambda m: True)
