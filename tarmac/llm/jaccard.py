@@ -206,12 +206,14 @@ def _boundary(sets: DataFrame) -> int:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document with its group: ``doc_id, text_key, n_shingles, component_id``.
+    """Every document with its group: ``doc_id, text_key, n_shingles, component_id, root``.
 
     Words are runs without ASCII white space, A-Z count as a-z.  A text of fewer
     than five words is one shingle.  Texts without words, and nulls, have no
     shingles and link with nothing.  ``component_id`` is the smallest id that
     links lead to, the document's own included; null ids don't count for it.
+    Groups can share it where ids repeat or are null; ``root`` is one group's
+    alone, and null for texts without words.
     ``text_key`` is ``xxhash64`` of the text and tells repeated ids apart.
     Repeated rows stay, in one group.  Other columns of ``docs`` are ignored.
     """
@@ -229,6 +231,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "text_key",
         F.col("size").alias("n_shingles"),
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"),
+        "root",
     )
 
 
@@ -242,10 +245,11 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """``docs`` without near duplicates: of each group the document with the smallest id stays.
 
     Documents without words stay, as they belong to no group.  Of repeated rows
-    one stays; so does one of several documents that share a group's smallest id.
+    one stays; so does one of several documents of a group that share its
+    smallest id.  A null id comes after all others.
     """
     found = near_duplicates(docs, id_col, text_col)
-    kept = found.where(F.col("n_shingles") > 0).groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept"))
+    kept = found.where(F.col("n_shingles") > 0).groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept"))
     kept = materialize(kept.select("kept.doc_id", "kept.text_key").unionByName(found.where("n_shingles = 0").select("doc_id", "text_key").distinct()), "kept_documents")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"))
     same = rows["id"].eqNullSafe(kept["doc_id"]) & (rows["key"] == kept["text_key"])

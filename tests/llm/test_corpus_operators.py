@@ -53,7 +53,8 @@ def test_repeated_passages_go_to_the_byte(spark):
     assert repeats.without_repeats(frame(spark, rows).limit(0)).count() == 0
 
 
-def plain_groups(rows):
+def plain_components(rows):
+    """For each row its shingles and its group's number."""
     sets = []
     for _, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -63,6 +64,11 @@ def plain_groups(rows):
         for j in range(i):
             if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
                 group = [group[j] if g == group[i] else g for g in group]
+    return sets, group
+
+
+def plain_groups(rows):
+    sets, group = plain_components(rows)
     least = defaultdict(list)
     for g, (i, _) in zip(group, rows):
         if i is not None:
@@ -86,16 +92,19 @@ def near_rows():
 
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rows = near_rows()
-    got = jaccard.near_duplicates(frame(spark, rows)).drop("text_key").collect()
+    got = jaccard.near_duplicates(frame(spark, rows)).drop("text_key", "root").collect()
     assert Counter(map(tuple, got)) == Counter(plain_groups(rows))
 
 
 def test_one_document_of_each_group_stays(spark):
     rows = near_rows() + [(100, near_rows()[10][1])] * 2
+    rows += [(None, f"text {i} without an id") for i in range(5)] + [(None, "text 0 WITHOUT an id"), (9, "one text"), (9, "unrelated words")]
     kept = jaccard.one_of_each_group(frame(spark, rows))
-    wanted = {g for _, n, g in plain_groups(rows) if n}
-    full = [r for r in kept.collect() if (r["text"] or "").strip()]
-    assert sorted(r["doc_id"] for r in full) == sorted(wanted) and kept.columns == ["doc_id", "text", "class", "start"]
+    sets, group = plain_components(rows)
+    group_of = {row: g for row, g, own in zip(rows, group, sets) if own}
+    least = {g: min((i for (i, _), h in group_of.items() if h == g and i is not None), default=None) for g in group_of.values()}
+    full = [(r["doc_id"], r["text"]) for r in kept.collect() if (r["text"] or "").strip()]
+    assert Counter((group_of[row], row[0]) for row in full) == Counter(least.items()) and kept.columns == ["doc_id", "text", "class", "start"]
     assert jaccard.one_of_each_group(kept.limit(0)).count() == 0
 
 
