@@ -22,11 +22,13 @@ class Rule:
     """A kind of secret.  ``pattern`` ends in a character set with its least count, as ``{6,}``.
 
     Matches are taken from the left, as long as they go, with any count from
-    one; those that stay under the least count are dropped afterwards.
+    one; those that stay under the least count are dropped afterwards.  What
+    ``rest`` matches right behind a match, over any length, belongs to it.
     """
 
     kind: str
     pattern: str
+    rest: str = ""
 
     def spans(self, value: str) -> Iterator[tuple[int, int]]:
         loose, strict = _compiled(self.pattern)
@@ -34,17 +36,43 @@ class Rule:
             if strict.fullmatch(value, *match.span()):
                 yield match.span()
 
+    def behind(self, data: np.ndarray, at: int, end: int) -> int:
+        """How many characters from byte ``at`` on, and before ``end``, belong to a match that ends there."""
+        match = _compiled_rest(self.rest).match(data, at, end) if self.rest else None
+        return len(match[0].decode()) if match else 0
+
 
 @cache
 def _compiled(pattern: str) -> tuple[re.Pattern, re.Pattern]:
     return re.compile(re.sub(r"\{\d+,\}$", "+", pattern), re.ASCII), re.compile(pattern, re.ASCII)
 
 
+@cache
+def _compiled_rest(rest: str) -> re.Pattern:
+    return re.compile(rest.encode())
+
+
+def _key_behind_header() -> str:
+    """What follows a private key's first line: all up to its END line, or else its base64 lines.
+
+    Line breaks may be escaped, as in JSON, or have become spaces.  Lines may be
+    indented or quoted.  Without an END line, only base64 that fills a line or
+    is too long for a word counts as the key's.
+    """
+    to_end = r"[^-]*+(?:-(?!----)[^-]*+)*+-{5,}+END [A-Z ]*PRIVATE KEY(?:-(?!-{0,4}BEGIN ))*+"
+    around = r"""(?:\\+[nrt]|[\s"'`,;>|#])*+"""
+    next_line = rf"""[ \t"'`,;]*+(?:\\+[nr]|[\r\n]){around}"""
+    fields = rf"(?:{next_line}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    long = r"[A-Za-z0-9+/]{40,}+=*+"
+    line = r"""[A-Za-z0-9+/]++=*+(?=[ \t"'`,;]*+(?:[\\\r\n]|\Z))"""
+    return rf"{to_end}|{fields}(?:{around}{long}|{next_line}{line})(?:{around}(?:{long}|{line}))*+"
+
+
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}"""),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-{5,}"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-{5,}", rest=_key_behind_header()),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,400}\.eyJ[A-Za-z0-9_-]{8,}"),
     Rule("personal_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
 )
@@ -72,7 +100,12 @@ def find(texts: pa.Array, rules: tuple[Rule, ...] = RULES) -> Iterator[list[tupl
             before = characters[begins] - characters[offsets[rows]]
             for row, begin, end, shift in zip(rows.tolist(), begins.tolist(), ends.tolist(), before.tolist()):
                 value = data[begin:end].tobytes().decode()
-                found[row] += sorted(((r.kind, a + shift, b + shift) for r in rules for a, b in r.spans(value)), key=lambda s: s[1])
+                spans = []
+                for rule in rules:
+                    for a, b in rule.spans(value):
+                        after = np.searchsorted(characters, characters[begin] + b - 1, "right") if rule.rest else end
+                        spans.append((rule.kind, a + shift, b + shift + rule.behind(data, after, offsets[row + 1])))
+                found[row] += sorted(spans, key=lambda s: s[1])
         yield from found
 
 

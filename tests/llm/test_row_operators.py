@@ -113,6 +113,34 @@ def test_redaction_masks_secrets_only(spark):
     assert [r[0] for r in got] == ["a [secret]' b", "clean é", None, ""]
 
 
+def private_keys():
+    """Private keys made up for the test, in the forms that texts hold them."""
+    draw = random.Random(4)
+    lines = ["".join(draw.choices("ABCDwxyz0189+/", k=64)) for _ in range(40)] + ["Qx7/9w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    whole = [begin, *lines, end]
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    yield from (gap.join(whole) for gap in ("\n", "\r\n", "\\n", " ", "\n    ", "\n> "))
+    yield '\\n" +\n  "'.join(whole)
+    yield "\n".join([begin, *fields, *lines, end])
+    yield "\n".join([begin, *fields, *lines])
+    yield from (gap.join([begin, *lines]) for gap in ("\n", "\r\n", "\\n", "\n  "))
+
+
+def test_private_keys_are_masked_to_their_end():
+    keys = list(private_keys())
+    texts = [f"é before {key}\nand words, after" for key in keys] + [f"{keys[0]}{keys[0]}\nwords here", "a -----BEGIN PRIVATE KEY----- line comes first"]
+    found = [[(a, b) for kind, a, b in spans if kind == "private_key"] for spans in secret_scan.find(pa.array(texts))]
+    size = len(keys[0])
+    assert found == [[(9, 9 + len(key))] for key in keys] + [[(0, size), (size, 2 * size)], [(2, 29)]]
+
+
+def test_redaction_leaves_nothing_of_a_private_key(spark):
+    rows = [(f"é before {key}\nand words, after",) for key in private_keys()]
+    got = spark.createDataFrame(rows, "text string").select(secret_scan.redacted("text")).distinct().collect()
+    assert [r[0] for r in got] == ["é before [secret]\nand words, after"]
+
+
 def test_automaton_refuses_patterns_that_multiply_states():
     with pytest.raises(ValueError):
         Automaton(["[a-f]{40,}", "[a-e]{40,}x", "[b-f]{40,}y", "[c-f]q[a-f]{40,}"])
