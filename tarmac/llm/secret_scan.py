@@ -24,14 +24,17 @@ class Rule:
     Matches are taken from the left, as long as they go, with any count from
     one; those that stay under the least count are dropped afterwards.  What
     ``rest`` matches right behind a match, over any length, belongs to it.
+    Where the pattern fails, ``skipped`` passes over text in which it would fail
+    from every later start too, so that no run is read once for each start in it.
     """
 
     kind: str
     pattern: str
     rest: str = ""
+    skipped: str = ""
 
     def spans(self, value: str) -> Iterator[tuple[int, int]]:
-        loose, strict = _compiled(self.pattern)
+        loose, strict = _compiled(self.pattern, self.skipped)
         for match in loose.finditer(value):
             if strict.fullmatch(value, *match.span()):
                 yield match.span()
@@ -43,8 +46,9 @@ class Rule:
 
 
 @cache
-def _compiled(pattern: str) -> tuple[re.Pattern, re.Pattern]:
-    return re.compile(re.sub(r"\{\d+,\}$", "+", pattern), re.ASCII), re.compile(pattern, re.ASCII)
+def _compiled(pattern: str, skipped: str) -> tuple[re.Pattern, re.Pattern]:
+    loose = re.sub(r"\{\d+,\}$", "+", pattern)
+    return re.compile(f"{loose}|{skipped}" if skipped else loose, re.ASCII), re.compile(pattern, re.ASCII)
 
 
 @cache
@@ -73,7 +77,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-{5,}", rest=_key_behind_header()),
-    Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,400}\.eyJ[A-Za-z0-9_-]{8,}"),
+    Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}", skipped=r"eyJ[A-Za-z0-9_-]*"),
     Rule("personal_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
 )
 

@@ -141,6 +141,13 @@ def test_redaction_leaves_nothing_of_a_private_key(spark):
     assert [r[0] for r in got] == ["é before [secret]\nand words, after"]
 
 
+def test_signed_tokens_of_any_length_are_found():
+    long, short = "eyJ" + "hbGci0" * 1500, "eyJzdWIiOiJh"  # invented tokens
+    texts = [f"é {long}.{short} b", f"x{short}.{long}", f"{short}.eyJabc.{short}", f"{short}.{short}.{short}", "eyJ" * 300_000, f"{'eyJ' * 300_000}.{short}"]
+    found = [[(a, b) for kind, a, b in spans if kind == "signed_token"] for spans in secret_scan.find(pa.array(texts))]
+    assert found == [[(2, 3 + len(long + short))], [(1, 2 + len(short + long))], [], [(0, 25)], [], [(0, 900_013)]]
+
+
 def test_automaton_refuses_patterns_that_multiply_states():
     with pytest.raises(ValueError):
         Automaton(["[a-f]{40,}", "[a-e]{40,}x", "[b-f]{40,}y", "[c-f]q[a-f]{40,}"])
