@@ -36,9 +36,11 @@ def components(links: DataFrame) -> DataFrame:
     the longest chain.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    links = materialize(links, "links")  # each pass reads them several times
     before = None
     while True:
-        links = materialize(_stars(_stars(links, larger=True), larger=False), "components")
+        for larger in (True, False):
+            links = materialize(_stars(links, larger), "components")
         now = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before or now[0] == 0:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

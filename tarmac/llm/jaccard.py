@@ -248,7 +248,7 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     one stays; so does one of several documents of a group that share its
     smallest id.  A null id comes after all others.
     """
-    found = near_duplicates(docs, id_col, text_col)
+    found = materialize(near_duplicates(docs, id_col, text_col), "near_duplicates")
     kept = found.where(F.col("n_shingles") > 0).groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept"))
     kept = materialize(kept.select("kept.doc_id", "kept.text_key").unionByName(found.where("n_shingles = 0").select("doc_id", "text_key").distinct()), "kept_documents")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"))
