@@ -28,8 +28,11 @@ from pyspark.sql.types import (
 
 from tarmac.functions.time import (
     as_date,
+    as_instant,
+    check_interval,
     day_interval,
     day_key,
+    instant_literal,
     month_key,
     ntz_literal,
     utc_date,
@@ -41,8 +44,8 @@ from tarmac.operators.core import (
     interval_filter,
     utc_days,
 )
-from tarmac.session import output_root
-from tarmac.sinks.partitions import day_leaf, overwrite_leaf, read_day, read_day_range, write_day_partitions
+from tarmac.session import materialize, output_root
+from tarmac.sinks.partitions import read_day, read_day_range, undo_last_publication, write_day_partitions
 from tarmac.sources.tables import DICTIONARY_COLUMNS, read_airports, read_flights
 
 DEFAULT_DAY = dt.date(2025, 2, 14)
@@ -204,8 +207,7 @@ def publish_mart_day(rows: DataFrame, mart_root: str, day) -> DataFrame:
     those of the same month, are not touched.
     """
     d = as_date(day)
-    leaf = day_leaf(mart_root, d)
-    overwrite_leaf(rows.select(*MART_COLUMNS).repartition(1), leaf)
+    write_day_partitions(rows.select(*MART_COLUMNS), mart_root, [d], "observation_dt")
     return read_day(rows.sparkSession, mart_root, d, MART_SCHEMA)
 
 
@@ -232,6 +234,14 @@ def _read_range(spark: SparkSession, tables_dir: str, first, last) -> DataFrame:
     return read_flights(spark, tables_dir, (day_interval(as_date(first))[0], day_interval(as_date(last))[1]))
 
 
+def publish_mart_range(flights: DataFrame, airports: DataFrame, mart_root: str, first, last, loaded_at) -> DataFrame:
+    """Replace the mart's days from ``first`` to ``last`` by what ``flights`` give; returns them as read back."""
+    f, t = as_date(first), as_date(last)
+    rows = mart_range_rows(flights, airports, f, t, loaded_at)
+    write_day_partitions(rows.select(*MART_COLUMNS), mart_root, utc_days(f, t), "observation_dt")
+    return read_day_range(flights.sparkSession, mart_root, MART_SCHEMA, f, t).select(*MART_COLUMNS)
+
+
 def mart_backfill(
     spark: SparkSession,
     tables_dir: str,
@@ -249,10 +259,73 @@ def mart_backfill(
     that a reader of a published day still needs.
     """
     root = mart_root or output_root(spark, "flight_status_backfill")
+    return publish_mart_range(_read_range(spark, tables_dir, first, last), read_airports(spark, tables_dir), root, first, last, loaded_at)
+
+
+def changed_days(flights: DataFrame, since, until) -> DataFrame:
+    """``observation_dt, new_rows``: UTC departure days of flights recorded from ``since`` to before ``until``."""
+    new = interval_filter(flights, "recorded_at", since, until).where(F.col("departure_time").isNotNull())
+    return count_by(new, [utc_date("departure_time").alias("observation_dt")], "new_rows")
+
+
+def _day_sums(stored: DataFrame, suffix: str) -> DataFrame:
+    return stored.groupBy("observation_dt").agg(F.count(F.lit(1)).alias(f"mart_rows_{suffix}"), F.sum("cnt").alias(f"cnt_{suffix}"))
+
+
+def refresh_changed_days(
+    flights: DataFrame, airports: DataFrame, mart_root: str, last_run, this_run, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY
+) -> DataFrame:
+    """Rebuild only the mart's days, from ``first`` to ``last``, with flights recorded since ``last_run``.
+
+    A run that was missed needs no rerun of its own: the next one covers all that was
+    recorded since the last, however late.  Changed days are rebuilt from everything
+    recorded before ``this_run``, their load time, and published together; others keep
+    their rows and load time.  Returns a row for each changed day: its newly recorded
+    flights, and its mart rows and their sum of ``cnt`` before and after.
+    """
+    since, until = as_instant(last_run), as_instant(this_run)
+    check_interval(since, until)
     f, t = as_date(first), as_date(last)
-    rows = mart_range_rows(_read_range(spark, tables_dir, f, t), read_airports(spark, tables_dir), f, t, loaded_at)
-    write_day_partitions(rows.select(*MART_COLUMNS), root, utc_days(f, t), "observation_dt", MART_SCHEMA)
-    return read_day_range(spark, root, MART_SCHEMA, f, t).select(*MART_COLUMNS)
+    spark = flights.sparkSession
+    known = interval_filter(flights, "departure_time", day_interval(f)[0], day_interval(t)[1]).where(F.col("recorded_at") < instant_literal(until))
+    # One row a day; its days also tell the scan of the rebuild what to skip.
+    changed = materialize(changed_days(known, since, until), "changed_days")
+    days = sorted(r["observation_dt"] for r in changed.select("observation_dt").collect())
+    before = materialize(_day_sums(read_day_range(spark, mart_root, MART_SCHEMA, f, t), "before"), "mart_before")
+    if days:
+        affected = interval_filter(known, "departure_time", day_interval(days[0])[0], day_interval(days[-1])[1])
+        affected = affected.where(utc_date("departure_time").isin(days))
+        rows = mart_range_rows(affected, airports, days[0], days[-1], until)
+        write_day_partitions(rows.select(*MART_COLUMNS), mart_root, days, "observation_dt")
+    after = _day_sums(read_day_range(spark, mart_root, MART_SCHEMA, f, t), "after")
+    report = changed.join(before, "observation_dt", "left").join(after, "observation_dt", "left")
+    return report.select("observation_dt", "new_rows", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("mart_rows_before", "cnt_before", "mart_rows_after", "cnt_after")])
+
+
+def partition_inventory(spark: SparkSession, mart_root: str) -> DataFrame:
+    """Each stored day of the mart with rows: its partition keys, rows, sum of ``cnt`` and load times."""
+    return read_day_range(spark, mart_root, MART_SCHEMA).groupBy("observation_dt", "month", "day").agg(
+        F.count(F.lit(1)).alias("mart_rows"),
+        F.sum("cnt").alias("mart_cnt_sum"),
+        F.max("loaded_dttm").alias("loaded_dttm"),
+        F.count_distinct("loaded_dttm").alias("load_times"),
+    )
+
+
+def undo_rebuild(spark: SparkSession, mart_root: str) -> DataFrame:
+    """Bring back every day that the mart's last rebuild replaced, as it was stored.
+
+    Returns a row for each day of the rebuild: the sum of ``cnt`` that was undone, the one
+    restored, and the load time that the day has again (null without rows).
+    """
+    stored = materialize(read_day_range(spark, mart_root, MART_SCHEMA), "mart_before_undo")
+    undone = stored.groupBy("observation_dt").agg(F.sum("cnt").alias("cnt_undone"))
+    days = undo_last_publication(spark, mart_root)
+    restored = read_day_range(spark, mart_root, MART_SCHEMA, days[0], days[-1]).groupBy("observation_dt")
+    restored = restored.agg(F.sum("cnt").alias("cnt_restored"), F.max("loaded_dttm").alias("loaded_dttm"))
+    report = spark.createDataFrame([(d,) for d in days], "observation_dt date").join(undone, "observation_dt", "left").join(restored, "observation_dt", "left")
+    sums = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("cnt_undone", "cnt_restored")]
+    return report.select("observation_dt", *sums, "loaded_dttm")
 
 
 def region_daily_status_counts(

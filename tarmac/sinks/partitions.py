@@ -1,22 +1,32 @@
-"""Partition-scoped writes: a rerun replaces its own output and nothing else.
-
-The mart is laid out as ``<root>/month=<yyyyMM>/day=<yyyyMMdd>/``.  One day is
-the unit of replacement, so a rerun of a day can never touch its neighbours,
-even in the same month.  Multi-day writes use dynamic partition overwrite,
-which only replaces the partitions present in the output; days of the range
-that came out empty are then overwritten with an empty leaf explicitly.
+"""Partition-scoped writes: a rerun replaces its own output and nothing else, and never halfway.
+
+A day-partitioned dataset such as the mart keeps each publication of a day as a
+version of its own, ``<root>/month=<yyyyMM>/day=<yyyyMMdd>/version=<id>/``.  Rows are
+written first; one small file in ``<root>/_publications`` then switches all days of
+the publication to them at once.  Until that file is complete, and if its write
+fails, readers see the versions before.  These stay stored, so a publication can be
+undone without computing anything again; storage rules may remove them when they
+are older than any undo or running reader.  One job publishes to a dataset at a time.
+
+Other outputs are single folders at a fixed path (:func:`overwrite_leaf`): the new
+folder is written beside the old one and takes its place by renaming.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tarmac.session import materialize
+#: One row for each day of a publication: the version it got, null if it has no rows, and the one it had.
+#: ``undoes`` is the publication that this one takes back.
+PUBLICATION_SCHEMA = "publication bigint, day date, version string, replaced string, undoes bigint"
 
 
 def _month(d: dt.date) -> str:
@@ -33,12 +43,26 @@ def day_leaf(root: str, day: dt.date) -> str:
 
 
 def overwrite_leaf(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    """Replace the contents of one leaf directory with ``df`` (possibly empty).
+    """Replace the folder ``path`` by one with ``df``'s rows (possibly none).
 
-    The rows are computed into a staging table first, so a failure while they
-    are computed leaves the old contents in place.
+    The new folder is complete before the old one steps aside, so no failure while rows
+    are computed or written costs the old ones.  The old folder stays as
+    ``_replaced-<id>`` beside the new one, where readers of the dataset don't look.
     """
-    materialize(df, "staged_leaf").write.mode("overwrite").format(fmt).options(**options).save(path)
+    parent, _, _ = path.rstrip("/").rpartition("/")
+    run = uuid.uuid4().hex[:12]
+    staged, replaced = f"{parent}/_staged-{run}", f"{parent}/_replaced-{run}"
+    df.write.format(fmt).options(**options).save(staged)
+    spark = df.sparkSession
+    place = spark._jvm.org.apache.hadoop.fs.Path
+    files = place(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    was_there = files.exists(place(path))
+    if was_there and not files.rename(place(path), place(replaced)):
+        raise OSError(f"cannot replace {path}")
+    if not files.rename(place(staged), place(path)):
+        if was_there:
+            files.rename(place(replaced), place(path))
+        raise OSError(f"cannot publish {path}")
 
 
 def partition_value(value: str) -> str:
@@ -46,62 +70,80 @@ def partition_value(value: str) -> str:
     return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
 
 
-def write_day_partitions(
-    df: DataFrame,
-    root: str,
-    days: Iterable[dt.date],
-    day_column: str,
-    schema: StructType,
-) -> None:
-    """Replace the month/day partitions of ``days`` under ``root`` with ``df``'s rows.
+def publications(spark: SparkSession, root: str) -> DataFrame:
+    """The dataset's publications (``PUBLICATION_SCHEMA``); none if nothing was published yet."""
+    try:
+        return spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{root.rstrip('/')}/_publications")
+    except AnalysisException:
+        return spark.createDataFrame([], PUBLICATION_SCHEMA)
+
+
+def _versions(spark: SparkSession, root: str) -> dict[dt.date, str | None]:
+    """The current version of every day ever published: one row a day."""
+    current = publications(spark, root).groupBy("day").agg(F.max_by("version", "publication").alias("version"))
+    return {r["day"]: r["version"] for r in current.collect()}
+
+
+def _switch(spark: SparkSession, root: str, versions: dict[dt.date, str | None], undoes: int | None = None) -> None:
+    """Make these the days' current versions, by one file that is there whole or not at all."""
+    before = _versions(spark, root)
+    number = (publications(spark, root).agg(F.max("publication")).first()[0] or 0) + 1
+    rows = [(number, day, version, before.get(day), undoes) for day, version in sorted(versions.items())]
+    spark.createDataFrame(rows, PUBLICATION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_publications")
+
+
+def write_day_partitions(df: DataFrame, root: str, days: Iterable[dt.date], day_column: str) -> None:
+    """Replace ``days`` under ``root`` with ``df``'s rows, all at once.
 
-    ``df`` holds the rows of all the days (keyed by the DATE column
-    ``day_column``) and only the columns of ``schema``.  Days of ``days`` that
-    have no rows are replaced by an empty leaf; other days are untouched.
+    ``df`` holds the rows of all the days, keyed by the DATE column ``day_column``.
+    Days of ``days`` that have no rows become empty; other days are untouched.
     """
     from tarmac.functions.time import day_key, month_key
 
-    spark = df.sparkSession
-    keyed = df.withColumn("month", month_key(day_column)).withColumn("day", day_key(day_column))
-    # Staged once: the rows' own days tell which ones to clear, and a failed computation replaces nothing.
-    staged = materialize(keyed, "staged_days")
-    present = {r["day"] for r in staged.select("day").distinct().collect()}
-    (
-        staged.repartition("month", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month", "day")
-        .parquet(root)
-    )
-    empty = spark.createDataFrame([], schema)
-    cleared = [d for d in sorted(set(days)) if _day(d) not in present]
-    # Each empty day is its own leaf; the writes are independent.
-    run_writes([lambda d=d: overwrite_leaf(empty, day_leaf(root, d)) for d in cleared])
+    version, written = uuid.uuid4().hex[:12], Observation()
+    keyed = df.withColumns({"month": month_key(day_column), "day": day_key(day_column), "version": F.lit(version)})
+    keyed = keyed.repartition("month", "day").observe(written, F.collect_set(day_column).alias("days"))
+    keyed.write.mode("append").partitionBy("month", "day", "version").parquet(root)
+    present = set(written.get["days"])
+    _switch(df.sparkSession, root, {d: version if d in present else None for d in {*days, *present}})
 
 
-def read_day(spark: SparkSession, root: str, day: dt.date, schema: StructType) -> DataFrame:
-    """One day's partition as written, with the given schema."""
-    return spark.read.schema(schema).parquet(day_leaf(root, day))
+def undo_last_publication(spark: SparkSession, root: str) -> list[dt.date]:
+    """Bring back what the last publication replaced, as it was stored; returns its days.
+
+    A further call takes back the publication before.  One that replaced nothing, such
+    as a dataset's first, can't be undone: that is an error and changes nothing.
+    """
+    log = publications(spark, root)
+    undone = log.where("undoes is not null").select(F.col("undoes").alias("publication")).distinct()
+    open_ones = log.where("undoes is null").join(undone, "publication", "left_anti")
+    last = open_ones.groupBy("publication").agg(F.count("replaced").alias("replaced")).orderBy(F.desc("publication")).first()
+    if last is None or not last["replaced"]:
+        raise ValueError(f"nothing to undo in {root}")
+    number = last["publication"]
+    replaced = {r["day"]: r["replaced"] for r in log.where(F.col("publication") == number).collect()}
+    _switch(spark, root, replaced, undoes=number)
+    return sorted(replaced)
 
 
 def read_day_range(
-    spark: SparkSession, root: str, schema: StructType, first: dt.date, last: dt.date
+    spark: SparkSession, root: str, schema: StructType, first: dt.date = dt.date.min, last: dt.date = dt.date.max
 ) -> DataFrame:
-    """Rows of the partitions from ``first`` to ``last`` with text ``month``/``day`` keys.
+    """Current rows of the days from ``first`` to ``last``, with text ``month``/``day`` keys.
 
-    Partition values are read as text with an explicit schema, so ``202502``
-    stays ``"202502"``; the day filter prunes partitions before any file opens.
+    Only the folders of these days' current versions are listed and read.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StringType, StructField
-
-    full = StructType(list(schema.fields) + [StructField("month", StringType()), StructField("day", StringType())])
-    return (
-        spark.read.schema(full)
-        .option("basePath", root)
-        .parquet(root)
-        .where((F.col("day") >= _day(first)) & (F.col("day") <= _day(last)))
-    )
+    full = StructType([*schema.fields, StructField("month", StringType()), StructField("day", StringType()), StructField("version", StringType())])
+    current = {d: v for d, v in _versions(spark, root).items() if v is not None and first <= d <= last}
+    if not current:
+        return spark.createDataFrame([], full).drop("version")
+    folders = [f"{day_leaf(root, d)}/version={v}" for d, v in sorted(current.items())]
+    return spark.read.schema(full).option("basePath", root).parquet(*folders).drop("version")
+
+
+def read_day(spark: SparkSession, root: str, day: dt.date, schema: StructType) -> DataFrame:
+    """One day's current rows, with the given schema."""
+    return read_day_range(spark, root, schema, day, day).select(*schema.names)
 
 
 def run_writes(writes, max_parallel: int = 4) -> None:

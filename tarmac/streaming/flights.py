@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.streaming import start_query
 
 from tarmac.functions.time import epoch_micros, next_utc_midnight_micros, ntz_literal, utc_date
-from tarmac.plans.mart import MART_COLUMNS, MART_SCHEMA, enrich_counts
+from tarmac.plans.mart import MART_COLUMNS, enrich_counts
 from tarmac.sinks.partitions import write_day_partitions
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -200,7 +200,7 @@ def status_mart(
         day_counts = current.withColumn("loaded_dttm", ntz_literal(loaded_at))
         # The dictionary is measured again in each micro-batch, as it may grow while the query runs.
         rows = enrich_counts(day_counts, dictionary).select(*MART_COLUMNS)
-        write_day_partitions(rows, mart_root, days, "observation_dt", MART_SCHEMA)
+        write_day_partitions(rows, mart_root, days, "observation_dt")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return start_query(writer, checkpoint, trigger, state_partitions)

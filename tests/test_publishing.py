@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from tarmac.plans import landing_outputs, mart
-from tarmac.sinks.partitions import overwrite_leaf, write_day_partitions
+from tarmac.sinks import partitions
+from tarmac.sinks.partitions import overwrite_leaf, read_day_range, write_day_partitions
 from tarmac.sources.landing import DEFAULT_ROOT
 
 DAY = dt.date(2025, 2, 14)
@@ -38,10 +39,10 @@ def test_backfill_without_rows_clears_the_range(spark):
     names = {f.name: None for f in mart.MART_SCHEMA.fields}
     values = dict(zip(["observation_dt", "departure_airport", "status", "cnt"], row)) | {}
     stale = spark.createDataFrame([tuple(values.get(n) for n in names)], mart.MART_SCHEMA)
-    write_day_partitions(stale, root, [DAY], "observation_dt", mart.MART_SCHEMA)
-    assert spark.read.parquet(root).count() == 1
-    write_day_partitions(stale.where("cnt < 0"), root, [DAY], "observation_dt", mart.MART_SCHEMA)
-    assert spark.read.schema(mart.MART_SCHEMA).parquet(root).count() == 0
+    write_day_partitions(stale, root, [DAY], "observation_dt")
+    assert read_day_range(spark, root, mart.MART_SCHEMA).count() == 1
+    write_day_partitions(stale.where("cnt < 0"), root, [DAY], "observation_dt")
+    assert read_day_range(spark, root, mart.MART_SCHEMA).count() == 0
 
 
 def test_a_failed_write_keeps_the_old_rows(spark):
@@ -94,3 +95,53 @@ def test_days_with_late_files_are_compacted_again(spark):
     late = landing_outputs.recompact_days_with_late_files(spark, source, daily).collect()
     assert [r["ds"] for r in late] == [dt.date(2025, 2, 13)] and os.listdir(daily).count(f"ds={DAY}") == 0
     assert spark.read.parquet(f"{daily}/ds=2025-02-13").count() == 1
+
+
+def mart_rows(spark, *days: dt.date, airport: str = "AAA"):
+    values = [(d, airport, None, None, None, "Arrived", 1, dt.datetime(2025, 4, 1)) for d in days]
+    return spark.createDataFrame(values, mart.MART_SCHEMA)
+
+
+def stored(spark, root: str) -> dict[dt.date, str]:
+    return {r["observation_dt"]: r["departure_airport"] for r in read_day_range(spark, root, mart.MART_SCHEMA).collect()}
+
+
+def test_a_killed_final_write_leaves_the_old_days(spark, monkeypatch):
+    root, other = tempfile.mkdtemp(prefix="tarmac-mart-"), dt.date(2025, 3, 1)
+    write_day_partitions(mart_rows(spark, DAY, other), root, [DAY, other], "observation_dt")
+
+    def killed(*_args, **_options):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:  # all rows are in place; the switch to them is what fails
+        patch.setattr(partitions, "_switch", killed)
+        with pytest.raises(KeyboardInterrupt):
+            write_day_partitions(mart_rows(spark, DAY, airport="BBB"), root, [DAY, other], "observation_dt")
+    assert stored(spark, root) == {DAY: "AAA", other: "AAA"}
+    write_day_partitions(mart_rows(spark, DAY, airport="BBB"), root, [DAY, other], "observation_dt")
+    assert stored(spark, root) == {DAY: "BBB"}
+
+
+def test_rebuilds_are_undone_one_by_one(spark):
+    root, other, third = tempfile.mkdtemp(prefix="tarmac-mart-"), dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    with pytest.raises(ValueError, match="nothing to undo"):
+        partitions.undo_last_publication(spark, root)
+    write_day_partitions(mart_rows(spark, DAY, other), root, [DAY, other], "observation_dt")
+    write_day_partitions(mart_rows(spark, DAY, airport="BBB"), root, [DAY, other], "observation_dt")
+    write_day_partitions(mart_rows(spark, DAY, third, airport="CCC"), root, [DAY, third], "observation_dt")
+    assert mart.undo_rebuild(spark, root).count() == 2
+    assert stored(spark, root) == {DAY: "BBB"}
+    rows = {r["observation_dt"]: (r["cnt_undone"], r["cnt_restored"]) for r in mart.undo_rebuild(spark, root).collect()}
+    assert rows == {DAY: (1, 1), other: (0, 1)}
+    assert stored(spark, root) == {DAY: "AAA", other: "AAA"}
+    with pytest.raises(ValueError, match="nothing to undo"):
+        mart.undo_rebuild(spark, root)
+    assert stored(spark, root) == {DAY: "AAA", other: "AAA"}
+
+
+def test_a_folder_that_cannot_be_replaced_stays(spark):
+    leaf = tempfile.mkdtemp(prefix="tarmac-leaf-") + "/ds=2025-02-14"
+    overwrite_leaf(spark.range(5), leaf)
+    overwrite_leaf(spark.range(7), leaf)
+    assert spark.read.parquet(leaf).count() == 7
+    assert spark.read.parquet(os.path.dirname(leaf)).count() == 7  # what was replaced is out of sight

@@ -10,13 +10,13 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 import landing_reference as ref
 from compare import assert_same, plain_rows, spark_rows
 from conftest import tables
 from tarmac.plans import flights as flight_reports
 from tarmac.plans import landing, mart
+from tarmac.sinks.partitions import read_day_range
 from tarmac.sources.tables import FLIGHT_COLUMNS, FLIGHT_SCHEMA, read_airports, read_flights, read_landing_objects
 from tarmac.streaming import flights as S
 from tarmac.streaming import landing as L
@@ -132,8 +132,7 @@ def test_streaming_mart_equals_backfill(spark, base):
         base,
         lambda src: S.status_mart(S.flights_stream(spark, src, 2), dictionary, paths["mart"], paths["counts"], paths["state"]),
     )
-    schema = StructType(list(mart.MART_SCHEMA.fields) + [StructField("month", StringType()), StructField("day", StringType())])
-    got = spark.read.schema(schema).parquet(paths["mart"]).drop("loaded_dttm", "month", "day")
+    got = read_day_range(spark, paths["mart"], mart.MART_SCHEMA).drop("loaded_dttm", "month", "day")
     want = mart.mart_range_rows(read_flights(spark, folder), dictionary, "2025-01-01", "2025-03-31", "2025-04-01").drop("loaded_dttm")
     assert_same(spark_rows(got), spark_rows(want))
 
