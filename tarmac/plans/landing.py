@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.time import as_date, date_start_micros, epoch_micros, utc_date, utc_hour_start
@@ -152,29 +152,31 @@ def conform_events(records: DataFrame) -> DataFrame:
     return records.select(*out)
 
 
-def named_fields(parsed: DataFrame, names) -> DataFrame:
+def named_fields(parsed: DataFrame, names, keep=("ds", "object_key")) -> DataFrame:
     """Records of parsed files with the named columns as text, found by header position.
 
+    ``keep`` names the files' own columns that each record gets.
+
     Each name's position in the file's header is looked up once per file; a
     record's value is then read by position (NULL when the file lacks the
     column or the record is short, missing-value tokens as NULL), with native
     array functions only and no per-record map.
     """
     positions = [F.array_position("columns", name).alias(f"_pos_{i}") for i, name in enumerate(names)]
-    records = explode_records(parsed.select("ds", "object_key", "rows", *positions), with_map=False)
+    records = explode_records(parsed.select(*keep, "rows", *positions), with_map=False)
     values = []
     for i, name in enumerate(names):
         pos = F.col(f"_pos_{i}")
         values.append(F.when(pos > 0, null_if_token(F.get(F.col("values"), (pos - 1).cast("int")))).alias(name))
-    return records.select("ds", "object_key", "record_no", *values)
+    return records.select(*keep, "record_no", *values)
 
 
-def conform_parsed_events(parsed: DataFrame) -> DataFrame:
+def conform_parsed_events(parsed: DataFrame, keep=("ds", "object_key")) -> DataFrame:
     """Cast parsed files' records to the fixed event schema, by column name; bad text gives NULL."""
     names = [name for name, _ in EVENT_FIELDS]
-    texts = named_fields(parsed, names)
+    texts = named_fields(parsed, names, keep)
     return texts.select(
-        "ds", "object_key", "record_no", *[_typed_event_column(F.col(n), kind).alias(n) for n, kind in EVENT_FIELDS]
+        *keep, "record_no", *[_typed_event_column(F.col(n), kind).alias(n) for n, kind in EVENT_FIELDS]
     )
 
 
@@ -256,6 +258,26 @@ def recompact_late_days(spark: SparkSession, tables_dir: str | LandingFolder, ro
     return per_day.where(F.col("late_files") > 0)
 
 
+def missed_files(files: DataFrame) -> DataFrame:
+    """``ds, object_key, reason`` of the files that no run of the quarter-hourly latest-file copy took.
+
+    A day's runs come every quarter of an hour, from 00:15 to the next midnight UTC, and
+    each takes the greatest key uploaded so far.  What a file's first run passes over, all
+    later ones do too, so the greatest key up to each run decides.  ``reason`` is ``late``
+    for uploads after the last run, else ``overtaken``.
+    """
+    quarter = 15 * 60 * 1_000_000
+    uploaded, start = epoch_micros("last_modified"), date_start_micros("ds")
+    run = F.greatest(F.ceil((uploaded - start) / quarter).cast("int"), F.lit(1))
+    dated = files.where(F.col("ds").isNotNull()).select("ds", "object_key", run.alias("run"), (uploaded - start > 96 * quarter).alias("late"))
+    # At most 96 rows a day, however many files it has.
+    taken = dated.where(~F.col("late")).groupBy("ds", "run").agg(F.max("object_key").alias("greatest"))
+    taken = taken.withColumn("greatest", F.max("greatest").over(Window.partitionBy("ds").orderBy("run")))
+    seen = dated.join(taken, ["ds", "run"], "left")
+    missed = seen.where(F.col("late") | (F.col("object_key") < F.col("greatest")))
+    return missed.select("ds", "object_key", F.when(F.col("late"), F.lit("late")).otherwise(F.lit("overtaken")).alias("reason"))
+
+
 # ------------------------------------------------------------- file reports
 
 

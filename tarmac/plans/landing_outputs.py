@@ -34,10 +34,22 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tarmac.functions.time import as_date
+from tarmac.functions.time import as_date, utc_date
 from tarmac.operators.core import broadcast_if_small
 from tarmac.operators.csv_types import SPARK_TYPES, file_column_stats, infer_types, typed_value
-from tarmac.plans.landing import DEFAULT_DAY, LandingError, _check_readable, _day_files, _files, _latest_key, recompact_late_days
+from tarmac.plans.landing import (
+    DEFAULT_DAY,
+    EVENT_FIELDS,
+    LandingError,
+    _check_readable,
+    _day_files,
+    _files,
+    _latest_key,
+    conform_parsed_events,
+    landing_file_row_counts,
+    missed_files,
+    recompact_late_days,
+)
 from tarmac.session import fresh_checkpoint, materialize, output_root
 from tarmac.sinks.partitions import overwrite_leaf, partition_value, run_writes
 from tarmac.sources.landing import DEFAULT_ROOT, LandingFolder, explode_records, parse_files
@@ -225,6 +237,17 @@ def compact_all_days(
     return result
 
 
+def compact_landing_folder(spark: SparkSession, folder: LandingFolder, out_root: str | None = None, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Compact every day of a landing folder; returns what each file contributed.
+
+    One row per dated landing file: its day's ``status``, and the ``records`` of the day's
+    dataset that came from it, null where the day failed.
+    """
+    days = compact_all_days(spark, folder, out_root, root).select("ds", "status")
+    files = landing_file_row_counts(spark, folder, root).join(broadcast_if_small(days), "ds")
+    return files.select("ds", "object_key", "status", F.when(F.col("status") == "written", F.col("records")).alias("records"))
+
+
 # --------------------------------------------------------------------- copy
 
 
@@ -306,29 +329,87 @@ def copy_latest_file(
     )
 
 
-def copy_latest_file_each_day(
-    spark: SparkSession, tables_dir: str | LandingFolder, dest_root: str | None = None, root: str = DEFAULT_ROOT
-) -> DataFrame:
-    """The latest-file copy for every landing day, in one job; failed days write nothing."""
-    dest = (dest_root or output_root(spark, "landing_copies")).rstrip("/")
-    files = _files(spark, tables_dir, root).where(F.col("ds").isNotNull())
-    latest = files.groupBy("ds").agg(F.max("object_key").alias("object_key"))
-    chosen = files.join(broadcast_if_small(latest), ["ds", "object_key"], "left_semi")
-    parsed = parse_files(chosen).persist(StorageLevel.MEMORY_AND_DISK)
+def _copy_files(files: DataFrame, dest: str, name: str) -> DataFrame:
+    """Republish each of ``files`` under its day and name; one row a file, unreadable ones ``failed``.
+
+    Columns of ``files`` other than the body are kept.
+    """
+    parsed = parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_csv_copies(parsed.where(~F.col("has_overlong_row")), dest)
         ok = ~F.col("has_overlong_row")
+        _write_csv_copies(parsed.where(ok), dest)
         summary = parsed.select(
-            "ds",
-            "object_key",
-            F.col("file_name").alias("source_file"),
+            *[c for c in files.columns if c != "body"],
             F.when(ok, F.lit("written")).otherwise(F.lit("failed")).alias("status"),
             F.when(ok, F.col("records")).alias("rows_written"),
         )
-        result = materialize(summary, "copy_latest_file_each_day_summary")
+        return materialize(summary, name)
     finally:
         parsed.unpersist()
-    return result
+
+
+def copy_latest_file_each_day(
+    spark: SparkSession, tables_dir: str | LandingFolder, dest_root: str | None = None, root: str = DEFAULT_ROOT
+) -> DataFrame:
+    """The latest-file copy for every landing day, in one job; failed days write nothing."""
+    dest = (dest_root or output_root(spark, "landing_copies")).rstrip("/")
+    files = _files(spark, tables_dir, root).where(F.col("ds").isNotNull())
+    latest = files.groupBy("ds").agg(F.max("object_key").alias("object_key"))
+    chosen = files.join(broadcast_if_small(latest), ["ds", "object_key"], "left_semi")
+    copied = _copy_files(chosen, dest, "copy_latest_file_each_day_summary")
+    return copied.select("ds", "object_key", F.col("file_name").alias("source_file"), "status", "rows_written")
+
+
+def copy_missed_files(
+    spark: SparkSession, tables_dir: str | LandingFolder, dest_root: str | None = None, root: str = DEFAULT_ROOT
+) -> DataFrame:
+    """Republish the files that no run of the quarter-hourly latest-file copy took, in one job.
+
+    Returns each with the reason and whether it was written; an unreadable file stops no
+    other.  Files that some run took are neither read nor rewritten.
+    """
+    dest = (dest_root or output_root(spark, "landing_copies")).rstrip("/")
+    files = _files(spark, tables_dir, root)
+    missed = broadcast_if_small(materialize(missed_files(files), "missed_files"))
+    copied = _copy_files(files.join(missed, ["ds", "object_key"]), dest, "copy_missed_files_summary")
+    return copied.select("ds", "object_key", "reason", "status", "rows_written")
+
+
+# -------------------------------------------------------------- event table
+
+EVENT_ORDER = ("last_modified", "object_key", "record_no")
+
+
+def merged_events(events: DataFrame) -> DataFrame:
+    """One row per ``event_id`` of the conformed ``events``, whose copies are ordered by ``EVENT_ORDER``.
+
+    Each column has its last value that isn't null, so a copy sent again with fewer
+    columns erases nothing.  All are running maxima: an event's copies are never gathered.
+    """
+    place = F.struct(*EVENT_ORDER)
+    last = [F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name, _ in EVENT_FIELDS if name != "event_id"]
+    merged = events.groupBy("event_id").agg(*last, F.count(F.lit(1)).alias("copies"), F.max(place).alias("_last"))
+    return merged.select(utc_date("sched_dep").alias("event_day"), *[c for c in merged.columns if c != "_last"], F.col("_last.object_key").alias("last_key"))
+
+
+def publish_event_table(
+    spark: SparkSession, tables_dir: str | LandingFolder, out_root: str | None = None, root: str = DEFAULT_ROOT
+) -> DataFrame:
+    """Publish every landing event once, typed, in a partition for its scheduled day.
+
+    The table is ``<out_root>/events``, replaced whole, as a new copy can move an event to
+    another day.  Records without an event id go to ``<out_root>/without_id``, with their
+    file and number.  Returns the table as read back.
+    """
+    out = (out_root or output_root(spark, "landing_events")).rstrip("/")
+    files = _files(spark, tables_dir, root).where(F.col("ds").isNotNull())
+    parsed = parse_files(files).where(~F.col("has_overlong_row"))
+    events = materialize(conform_parsed_events(parsed, ("ds", "object_key", "last_modified")), "conformed_events")
+    merged = merged_events(events.where(F.col("event_id").isNotNull()))
+    # A busy day is spread over several files, quiet ones get one each.
+    overwrite_leaf(merged.hint("rebalance", "event_day"), f"{out}/events", partition_by=["event_day"])
+    overwrite_leaf(events.where(F.col("event_id").isNull()), f"{out}/without_id")
+    return spark.read.schema(merged.schema).parquet(f"{out}/events").select(*merged.columns)
 
 
 def recompact_days(spark: SparkSession, tables_dir: str | LandingFolder, days, out_root: str | None = None, root: str = DEFAULT_ROOT) -> DataFrame:
@@ -351,8 +432,12 @@ __all__ = [
     "LandingError",
     "compact_all_days",
     "compact_day",
+    "compact_landing_folder",
     "copy_latest_file",
     "copy_latest_file_each_day",
+    "copy_missed_files",
+    "merged_events",
+    "publish_event_table",
     "recompact_days",
     "recompact_days_with_late_files",
 ]

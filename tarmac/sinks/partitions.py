@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,8 +42,8 @@ def day_leaf(root: str, day: dt.date) -> str:
     return f"{root.rstrip('/')}/month={_month(day)}/day={_day(day)}"
 
 
-def overwrite_leaf(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    """Replace the folder ``path`` by one with ``df``'s rows (possibly none).
+def overwrite_leaf(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **options) -> None:
+    """Replace the folder ``path`` by one with ``df``'s rows (possibly none), which may hold partitions.
 
     The new folder is complete before the old one steps aside, so no failure while rows
     are computed or written costs the old ones.  The old folder stays as
@@ -52,7 +52,7 @@ def overwrite_leaf(df: DataFrame, path: str, fmt: str = "parquet", **options) ->
     parent, _, _ = path.rstrip("/").rpartition("/")
     run = uuid.uuid4().hex[:12]
     staged, replaced = f"{parent}/_staged-{run}", f"{parent}/_replaced-{run}"
-    df.write.format(fmt).options(**options).save(staged)
+    df.write.format(fmt).options(**options).partitionBy(*partition_by).save(staged)
     spark = df.sparkSession
     place = spark._jvm.org.apache.hadoop.fs.Path
     files = place(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

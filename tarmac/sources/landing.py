@@ -131,17 +131,17 @@ def landing_csv_files(objects: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame
     return object_listing(objects, root).where(F.col("is_landing_csv"))
 
 
-def landing_objects_from_files(spark: SparkSession, path: str, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Read a landing area stored as files into the object-table shape.
+def files_as_objects(files: DataFrame, folder: str) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source, batch or stream, in the object table's shape.
 
-    ``path`` is the folder that holds ``root``; keys are the paths relative to
-    it.  Spark's file listing skips names starting with ``_`` or ``.``.
+    Keys are the paths below ``folder``, whatever characters they hold.  Bytes that aren't
+    UTF-8 are replaced.
     """
-    base = path.rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base + root)
-    key = F.regexp_extract(F.col("path"), r"^.*?/(\Q" + root + r"\E.*)$", 1)
+    spark = files.sparkSession
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    base = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(place).toString()
     return files.select(
-        key.alias("object_key"),
+        F.substring("path", len(base) + 2, 1 << 30).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
         F.lit(None).cast("string").alias("etag"),
@@ -150,6 +150,16 @@ def landing_objects_from_files(spark: SparkSession, path: str, root: str = DEFAU
     )
 
 
+def landing_objects_from_files(spark: SparkSession, path: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Read a landing area stored as files into the object-table shape.
+
+    ``path`` is the folder that holds ``root``; keys are the paths relative to
+    it.  Spark's file listing skips names starting with ``_`` or ``.``.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path.rstrip('/')}/{root}")
+    return files_as_objects(files, path)
+
+
 # ------------------------------------------------------------------- parsing
 
 

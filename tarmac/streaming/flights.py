@@ -31,9 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.streaming import start_query
 
-from tarmac.functions.time import epoch_micros, next_utc_midnight_micros, ntz_literal, utc_date
-from tarmac.plans.mart import MART_COLUMNS, enrich_counts
-from tarmac.sinks.partitions import write_day_partitions
+from tarmac.functions.time import date_start_micros, epoch_micros, next_utc_midnight_micros, ntz_literal, utc_date
+from tarmac.operators.core import broadcast_if_small
+from tarmac.plans.mart import MART_COLUMNS, MART_SCHEMA, enrich_counts
+from tarmac.sinks.partitions import read_day_range, write_day_partitions
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from tarmac.sinks.upsert import latest_values, merge_changes
@@ -50,7 +51,7 @@ DAILY_WINDOW_SCHEMA = StructType(
 PARTIAL_SCHEMA = StructType(
     [StructField("arrival_day", TimestampType()), StructField("observation_dt", DateType()), *_GROUP, *_CNT]
 )
-DAY_COUNT_SCHEMA = StructType([StructField("observation_dt", DateType()), *_GROUP, *_CNT])
+DAY_COUNT_SCHEMA = StructType([StructField("observation_dt", DateType()), *_GROUP, *_CNT, StructField("last_change_at", TimestampType())])
 
 
 def flights_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -186,7 +187,7 @@ def status_mart(
         stream.where(F.col("departure_time").isNotNull())
         .withColumn("observation_dt", utc_date("departure_time"))
         .groupBy(*DAY_KEYS)
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg(F.count(F.lit(1)).alias("cnt"), F.max("recorded_at").alias("last_change_at"))
     )
     dictionary = dictionary.select(*DICTIONARY_COLUMNS)
 
@@ -206,11 +207,28 @@ def status_mart(
     return start_query(writer, checkpoint, trigger, state_partitions)
 
 
+def mart_lag(spark: SparkSession, dictionary: DataFrame, mart_root: str, counts_root: str) -> DataFrame:
+    """How long after a UTC day's end the stream last changed the day's mart partition.
+
+    Time is the stream's own, ``recorded_at``, and kept with the counts, so neither the
+    micro-batches' borders nor restarts change it.  ``lag_seconds`` is negative where the
+    last change came before the day's end; ``loaded_dttm`` is the stored rows' load time.
+    """
+    codes = dictionary.select("iata_code").distinct()
+    counts = latest_values(spark, counts_root, DAY_COUNT_SCHEMA)
+    matched = counts.join(broadcast_if_small(codes), counts["departure_airport"].eqNullSafe(codes["iata_code"]), "left_semi")
+    changes = matched.groupBy("observation_dt").agg(F.max("last_change_at").alias("last_change_at"))
+    loads = read_day_range(spark, mart_root, MART_SCHEMA).groupBy("observation_dt").agg(F.max("loaded_dttm").alias("loaded_dttm"))
+    lag = (epoch_micros("last_change_at") - date_start_micros(F.date_add("observation_dt", 1))) / 1_000_000
+    return changes.join(loads, "observation_dt").select("observation_dt", "last_change_at", lag.alias("lag_seconds"), "loaded_dttm")
+
+
 __all__ = [
     "daily_window_aggregate",
     "daily_window_counts",
     "dedup_flights",
     "flights_stream",
+    "mart_lag",
     "read_daily_window_counts",
     "read_watermarked_daily_counts",
     "status_mart",

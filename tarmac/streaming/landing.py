@@ -4,14 +4,15 @@ The object stream is any streaming DataFrame shaped like the landing object
 table (``object_key``, ``size_bytes``, ``last_modified``, ``body``), e.g. Parquet
 object batches (:func:`objects_stream`) or, for a real landing folder,
 ``readStream.format("binaryFile")``.  Parsing a file is stateless, so the
-ingest needs no state at all: each micro-batch's new files are parsed and
-appended by Spark's file sink, whose commit log makes every file land exactly
-once across restarts.  Per-day totals and the latest file per day are small
+ingest needs no state at all: each micro-batch's new files are parsed once and
+written to folders of that micro-batch, so every file lands exactly once across
+restarts.  Per-day totals and the latest file per day are small
 streaming aggregations (one row per day) kept in complete mode.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,11 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.streaming import start_query
 
 from tarmac.sinks.upsert import overwrite_snapshot
-from tarmac.sources.landing import DEFAULT_ROOT, explode_records, landing_csv_files, parse_files
+from tarmac.sources.landing import DEFAULT_ROOT, explode_records, files_as_objects, landing_csv_files, parse_files
 from tarmac.sources.tables import LANDING_OBJECT_SCHEMA
 
 RECORD_SCHEMA = "ds date, object_key string, record_no bigint, fields map<string,string>"
-QUARANTINE_SCHEMA = "ds date, object_key string, records bigint, last_modified timestamp"
+QUARANTINE_SCHEMA = "ds date, object_key string, records bigint, last_modified timestamp, header_fields int, record_no bigint, record_fields int"
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -53,17 +54,7 @@ def objects_stream_from_files(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(path.rstrip("/") + "/" + root)
-    key = F.regexp_extract(F.col("path"), r"^.*?/(\Q" + root + r"\E.*)$", 1)
-    return files.select(
-        key.alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-        F.lit(None).cast("string").alias("etag"),
-        F.lit(None).cast("string").alias("storage_class"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
-    )
-
-
+    return files_as_objects(files, path)
 
 
 def _dated_parsed(objects: DataFrame, root: str) -> DataFrame:
@@ -77,36 +68,42 @@ def ingest(
     checkpoint: str,
     root: str = DEFAULT_ROOT,
     trigger: dict | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """File every record of each arriving landing CSV file under its folder day.
 
-    Two queries over the same source: readable files' records go to
-    ``records_root`` partitioned by ``ds``; files with an overlong record go
-    to ``quarantine_root``.  Both use the file sink (exactly-once).
+    Readable files' records go to ``records_root``; files with an overlong record go to
+    ``quarantine_root`` instead, with the first such record.  A micro-batch parses its
+    files once for both and writes them to folders of its own.  If it fails and runs again
+    it writes the same folders, so every file lands exactly once.
     """
-    parsed = _dated_parsed(objects, root)
-    records = explode_records(parsed.where(~F.col("has_overlong_row"))).select(
-        "ds", "object_key", "record_no", "fields"
-    )
-    quarantined = parsed.where(F.col("has_overlong_row")).select("ds", "object_key", "records", "last_modified")
-    q1 = start_query(
-        records.writeStream.format("parquet").option("path", records_root).partitionBy("ds").outputMode("append"),
-        f"{checkpoint}/records",
-        trigger,
-    )
-    q2 = start_query(
-        quarantined.writeStream.format("parquet").option("path", quarantine_root).outputMode("append"),
-        f"{checkpoint}/quarantine",
-        trigger,
-    )
-    return q1, q2
+
+    def file(batch: DataFrame, epoch: int) -> None:
+        parsed = _dated_parsed(batch, root).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records = explode_records(parsed.where(~F.col("has_overlong_row"))).select("ds", "object_key", "record_no", "fields")
+            records.write.mode("overwrite").partitionBy("ds").parquet(f"{records_root}/batch={epoch}")
+            overlong = F.array_position(F.transform("rows", lambda r: F.size(r) > F.size("header")), True)
+            quarantined = parsed.where("has_overlong_row").withColumn("record_no", overlong)
+            quarantined = quarantined.withColumns({"header_fields": F.size("header"), "record_fields": F.size(F.get("rows", (F.col("record_no") - 1).cast("int")))})
+            names = [part.split()[0] for part in QUARANTINE_SCHEMA.split(", ")]
+            quarantined.select(*names).write.mode("overwrite").parquet(f"{quarantine_root}/batch={epoch}")
+        finally:
+            parsed.unpersist()
+
+    return start_query(objects.writeStream.foreachBatch(file), checkpoint, trigger)
 
 
 def read_ingested(spark: SparkSession, records_root: str) -> DataFrame:
-    """The filed records, read through the sink's commit log."""
+    """The filed records."""
     return spark.read.schema(RECORD_SCHEMA).parquet(records_root).select("ds", "object_key", "record_no", "fields")
 
 
+def quarantine_report(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """Per quarantined file its number of header names, and its first record with more fields."""
+    stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root)
+    return stored.select("ds", "object_key", "header_fields", "record_no", "record_fields")
+
+
 def day_totals(
     objects: DataFrame,
     out_root: str,

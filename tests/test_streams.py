@@ -121,6 +121,18 @@ def test_stream_dedup_keeps_each_distinct_row_once(spark, base, scale):
     assert_same(got, want)
 
 
+def plain_lag(folder):
+    codes = set(pq.read_table(f"{folder}/airports.parquet")["iata_code"].to_pylist())
+    last = {}
+    for r in pq.read_table(f"{folder}/flights.parquet", columns=["departure_airport", "departure_time", "recorded_at"]).to_pylist():
+        if r["departure_time"] is not None and r["departure_airport"] in codes:
+            day = r["departure_time"].astimezone(dt.timezone.utc).date()
+            last[day] = max(last.get(day, r["recorded_at"]), r["recorded_at"])
+    for day, at in last.items():
+        end = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        yield day, at, (at - end).total_seconds()
+
+
 def test_streaming_mart_equals_backfill(spark, base):
     folder = tables("sf0.001")
     paths = {k: os.path.join(base, k) for k in ("mart", "counts", "state")}
@@ -132,6 +144,8 @@ def test_streaming_mart_equals_backfill(spark, base):
         base,
         lambda src: S.status_mart(S.flights_stream(spark, src, 2), dictionary, paths["mart"], paths["counts"], paths["state"]),
     )
+    lag = S.mart_lag(spark, dictionary, paths["mart"], paths["counts"]).select("observation_dt", "last_change_at", "lag_seconds")
+    assert_same(spark_rows(lag), plain_rows(plain_lag(folder)))
     got = read_day_range(spark, paths["mart"], mart.MART_SCHEMA).drop("loaded_dttm", "month", "day")
     want = mart.mart_range_rows(read_flights(spark, folder), dictionary, "2025-01-01", "2025-03-31", "2025-04-01").drop("loaded_dttm")
     assert_same(spark_rows(got), spark_rows(want))
@@ -154,8 +168,12 @@ def test_stream_ingest_restart_files_each_file_once(spark, base, scale):
     got = L.read_ingested(spark, paths["records"])
     want = [(f["ds"], f["object_key"], i, m) for f, i, m in ref.readable_records(folder)]
     assert_same(spark_rows(got), plain_rows(want))
-    bad = {r["object_key"] for r in spark.read.parquet(paths["quarantine"]).collect()}
-    assert bad == {f["object_key"] for f in ref.files(folder) if f["overlong"] and f["ds"] is not None}
+    want = []
+    for f in ref.files(folder):
+        if f["overlong"] and f["ds"] is not None:
+            number, fields = next((k, r) for k, r in enumerate(f["records"], 1) if len(r) > len(f["header"]))
+            want.append((f["ds"], f["object_key"], len(f["header"]), number, len(fields)))
+    assert_same(spark_rows(L.quarantine_report(spark, paths["quarantine"])), plain_rows(want))
 
 
 @pytest.mark.parametrize("scale", LANDING_SCALES)
@@ -194,9 +212,9 @@ def test_ingest_from_a_landing_folder_restarts_without_repeats(spark, base):
     paths = {k: os.path.join(base, k) for k in ("records", "quarantine", "state")}
 
     def run():
-        for q in L.ingest(L.objects_stream_from_files(spark, area), paths["records"], paths["quarantine"], paths["state"]):
-            q.awaitTermination()
-            assert q.exception() is None
+        q = L.ingest(L.objects_stream_from_files(spark, area), paths["records"], paths["quarantine"], paths["state"])
+        q.awaitTermination()
+        assert q.exception() is None
 
     # Made-up landing files for the test.
     put("2024-01-15/a.csv", "id,st\n1,ok")
@@ -208,7 +226,7 @@ def test_ingest_from_a_landing_folder_restarts_without_repeats(spark, base):
     run()
     got = {(r["object_key"].rsplit("/", 1)[-1], r["record_no"]): r["fields"] for r in L.read_ingested(spark, paths["records"]).collect()}
     assert got == {("a.csv", 1): {"id": "1", "st": "ok"}, ("b.csv", 1): {"id": "2", "st": "late, very"}, ("b.csv", 2): {"id": "3", "st": "ok"}}
-    assert [r["object_key"].rsplit("/", 1)[-1] for r in spark.read.parquet(paths["quarantine"]).collect()] == ["c.csv"]
+    assert [tuple(r)[1:] for r in L.quarantine_report(spark, paths["quarantine"]).collect()] == [(f"{root}2024-01-16/c.csv", 2, 1, 3)]
 
 
 def test_days_keep_two_snapshots_however_many_batches_touch_them(spark, base):
