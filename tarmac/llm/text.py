@@ -51,7 +51,7 @@ class Rolling:
         return mix((self.sums[size:] - self.sums[:count]) * self.down[:count] + np.uint64(size))
 
 
-def blocks(texts: pa.Array, most: int = 2 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def blocks(texts: pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``most`` bytes: first row, bytes, and each text's offsets.
 
     A null counts as an empty text. A longer text is a run of its own.

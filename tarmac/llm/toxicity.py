@@ -62,7 +62,7 @@ class Scorer:
 
     def score(self, texts: pa.Array) -> Iterator[float]:
         """Each text's score; one without words is a single empty window."""
-        for _, data, offsets in text.blocks(texts, 1 << 20):
+        for _, data, offsets in text.blocks(texts, 1 << 18):
             buckets, spans, triples, places = _read(data, offsets)
             starts, owners = _windows(places)
             vectors = self.vectors(buckets, spans, triples)
