@@ -19,7 +19,6 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -42,6 +41,12 @@ def day_leaf(root: str, day: dt.date) -> str:
     return f"{root.rstrip('/')}/month={_month(day)}/day={_day(day)}"
 
 
+def _storage(spark: SparkSession, path: str):
+    """Spark's path class, and the file system that holds ``path``."""
+    place = spark._jvm.org.apache.hadoop.fs.Path
+    return place, place(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def overwrite_leaf(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **options) -> None:
     """Replace the folder ``path`` by one with ``df``'s rows (possibly none), which may hold partitions.
 
@@ -53,9 +58,7 @@ def overwrite_leaf(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     run = uuid.uuid4().hex[:12]
     staged, replaced = f"{parent}/_staged-{run}", f"{parent}/_replaced-{run}"
     df.write.format(fmt).options(**options).partitionBy(*partition_by).save(staged)
-    spark = df.sparkSession
-    place = spark._jvm.org.apache.hadoop.fs.Path
-    files = place(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    place, files = _storage(df.sparkSession, path)
     was_there = files.exists(place(path))
     if was_there and not files.rename(place(path), place(replaced)):
         raise OSError(f"cannot replace {path}")
@@ -72,10 +75,9 @@ def partition_value(value: str) -> str:
 
 def publications(spark: SparkSession, root: str) -> DataFrame:
     """The dataset's publications (``PUBLICATION_SCHEMA``); none if nothing was published yet."""
-    try:
-        return spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{root.rstrip('/')}/_publications")
-    except AnalysisException:
-        return spark.createDataFrame([], PUBLICATION_SCHEMA)
+    log = f"{root.rstrip('/')}/_publications"
+    place, files = _storage(spark, log)
+    return spark.read.schema(PUBLICATION_SCHEMA).parquet(log) if files.exists(place(log)) else spark.createDataFrame([], PUBLICATION_SCHEMA)
 
 
 def _versions(spark: SparkSession, root: str) -> dict[dt.date, str | None]:
