@@ -41,7 +41,7 @@ def day_leaf(root: str, day: dt.date) -> str:
     return f"{root.rstrip('/')}/month={_month(day)}/day={_day(day)}"
 
 
-def _storage(spark: SparkSession, path: str):
+def storage(spark: SparkSession, path: str):
     """Spark's path class, and the file system that holds ``path``."""
     place = spark._jvm.org.apache.hadoop.fs.Path
     return place, place(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -58,7 +58,7 @@ def overwrite_leaf(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     run = uuid.uuid4().hex[:12]
     staged, replaced = f"{parent}/_staged-{run}", f"{parent}/_replaced-{run}"
     df.write.format(fmt).options(**options).partitionBy(*partition_by).save(staged)
-    place, files = _storage(df.sparkSession, path)
+    place, files = storage(df.sparkSession, path)
     was_there = files.exists(place(path))
     if was_there and not files.rename(place(path), place(replaced)):
         raise OSError(f"cannot replace {path}")
@@ -76,7 +76,7 @@ def partition_value(value: str) -> str:
 def publications(spark: SparkSession, root: str) -> DataFrame:
     """The dataset's publications (``PUBLICATION_SCHEMA``); none if nothing was published yet."""
     log = f"{root.rstrip('/')}/_publications"
-    place, files = _storage(spark, log)
+    place, files = storage(spark, log)
     return spark.read.schema(PUBLICATION_SCHEMA).parquet(log) if files.exists(place(log)) else spark.createDataFrame([], PUBLICATION_SCHEMA)
 
 

@@ -17,15 +17,18 @@ checkpoint neither loses nor double-counts rows.
 * :func:`status_mart` - keeps the mart current: counts per (day, airport,
   status) in state, and each micro-batch rewrites whole the days it touched.
 
-Changed groups are merged into whole-day snapshots (:mod:`tarmac.sinks.upsert`), of
-which a day keeps the last two, however many micro-batches touch it.
+* :func:`status_history` - the periods in which each flight had each status,
+  the same in whatever order rows arrive.
+
+Changed groups are appended to a log that is merged as it grows
+(:mod:`tarmac.sinks.upsert`), so a micro-batch writes in proportion to its changes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,7 +40,7 @@ from tarmac.plans.mart import MART_COLUMNS, MART_SCHEMA, enrich_counts
 from tarmac.sinks.partitions import read_day_range, write_day_partitions
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from tarmac.sinks.upsert import latest_values, merge_changes
+from tarmac.sinks.upsert import changed_days, latest_values, write_changes
 from tarmac.sources.tables import DICTIONARY_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 DAILY_WINDOW_KEYS = ("window_start", "departure_airport", "status")
@@ -51,6 +54,7 @@ DAILY_WINDOW_SCHEMA = StructType(
 PARTIAL_SCHEMA = StructType(
     [StructField("arrival_day", TimestampType()), StructField("observation_dt", DateType()), *_GROUP, *_CNT]
 )
+MOMENT_SCHEMA = StructType([StructField("flight_id", LongType()), StructField("recorded_at", TimestampType()), StructField("status", StringType())])
 DAY_COUNT_SCHEMA = StructType([StructField("observation_dt", DateType()), *_GROUP, *_CNT, StructField("last_change_at", TimestampType())])
 
 
@@ -85,10 +89,10 @@ def daily_window_aggregate(stream: DataFrame) -> DataFrame:
 def daily_window_counts(
     stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Maintain daily window counts in ``out_root`` (day-partitioned Parquet)."""
+    """Maintain daily window counts in ``out_root``."""
 
     def log(batch: DataFrame, epoch: int) -> None:
-        merge_changes(batch, out_root, epoch, utc_date("window_start"), DAILY_WINDOW_KEYS)
+        write_changes(batch, out_root, epoch, utc_date("window_start"), DAILY_WINDOW_KEYS)
 
     writer = daily_window_aggregate(stream).writeStream.outputMode("update").foreachBatch(log)
     return start_query(writer, checkpoint, trigger, state_partitions)
@@ -96,7 +100,7 @@ def daily_window_counts(
 
 def read_daily_window_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Current count of every (window, airport, status)."""
-    return latest_values(spark, out_root, DAILY_WINDOW_SCHEMA)
+    return latest_values(spark, out_root, DAILY_WINDOW_SCHEMA, DAILY_WINDOW_KEYS)
 
 
 # ------------------------------------------------------ watermarked days
@@ -133,7 +137,7 @@ def watermarked_daily_counts(
     """Maintain the per-arrival-day partial counts of accepted rows in ``out_root``."""
 
     def log(batch: DataFrame, epoch: int) -> None:
-        merge_changes(batch, out_root, epoch, F.col("observation_dt"), ("arrival_day", *DAY_KEYS))
+        write_changes(batch, out_root, epoch, F.col("observation_dt"), ("arrival_day", *DAY_KEYS))
 
     writer = watermarked_partials(stream, grace, lateness).writeStream.outputMode("update").foreachBatch(log)
     return start_query(writer, checkpoint, trigger, state_partitions)
@@ -141,7 +145,7 @@ def watermarked_daily_counts(
 
 def read_watermarked_daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Final daily counts: the current partial counts summed over arrival days."""
-    partials = latest_values(spark, out_root, PARTIAL_SCHEMA)
+    partials = latest_values(spark, out_root, PARTIAL_SCHEMA, ("arrival_day", *DAY_KEYS))
     return partials.groupBy(*DAY_KEYS).agg(F.sum("cnt").cast("long").alias("cnt"))
 
 
@@ -179,7 +183,7 @@ def status_mart(
     """Keep the flight-status mart current from the fact stream.
 
     State holds the running count of every (UTC day, airport, status); each
-    micro-batch upserts the changed groups into ``counts_root`` and rewrites
+    micro-batch appends the changed groups to ``counts_root`` and rewrites
     whole the mart partitions of the days it touched, stamped with the
     micro-batch's load time.  Days never touched are not rewritten.
     """
@@ -193,11 +197,12 @@ def status_mart(
 
     def publish(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        days = merge_changes(batch, counts_root, epoch, F.col("observation_dt"), DAY_KEYS)
+        write_changes(batch, counts_root, epoch, F.col("observation_dt"), DAY_KEYS)
+        days = changed_days(spark, counts_root, epoch)
         if not days:
             return
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        current = latest_values(spark, counts_root, DAY_COUNT_SCHEMA, days)
+        current = latest_values(spark, counts_root, DAY_COUNT_SCHEMA, DAY_KEYS, days)
         day_counts = current.withColumn("loaded_dttm", ntz_literal(loaded_at))
         # The dictionary is measured again in each micro-batch, as it may grow while the query runs.
         rows = enrich_counts(day_counts, dictionary).select(*MART_COLUMNS)
@@ -215,7 +220,7 @@ def mart_lag(spark: SparkSession, dictionary: DataFrame, mart_root: str, counts_
     last change came before the day's end; ``loaded_dttm`` is the stored rows' load time.
     """
     codes = dictionary.select("iata_code").distinct()
-    counts = latest_values(spark, counts_root, DAY_COUNT_SCHEMA)
+    counts = latest_values(spark, counts_root, DAY_COUNT_SCHEMA, DAY_KEYS)
     matched = counts.join(broadcast_if_small(codes), counts["departure_airport"].eqNullSafe(codes["iata_code"]), "left_semi")
     changes = matched.groupBy("observation_dt").agg(F.max("last_change_at").alias("last_change_at"))
     loads = read_day_range(spark, mart_root, MART_SCHEMA).groupBy("observation_dt").agg(F.max("loaded_dttm").alias("loaded_dttm"))
@@ -223,6 +228,42 @@ def mart_lag(spark: SparkSession, dictionary: DataFrame, mart_root: str, counts_
     return changes.join(loads, "observation_dt").select("observation_dt", "last_change_at", lag.alias("lag_seconds"), "loaded_dttm")
 
 
+# ---------------------------------------------------------------- history
+
+
+def status_history(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep each flight's statuses, by the moment they were recorded, in ``out_root``.
+
+    Only the distinct moments are stored, never a period's end, so a row that arrives
+    late and falls inside a known period rewrites nothing.
+    """
+
+    def log(batch: DataFrame, epoch: int) -> None:
+        write_changes(batch.distinct(), out_root, epoch, utc_date("recorded_at"), MOMENT_SCHEMA.names)
+
+    return start_query(stream.select(*MOMENT_SCHEMA.names).writeStream.foreachBatch(log), checkpoint, trigger)
+
+
+def read_status_history(spark: SparkSession, out_root: str) -> DataFrame:
+    """The periods in which each status was a flight's latest known; the last one has no end.
+
+    Of several statuses recorded at one moment the greatest counts, null being lowest.
+    Moments in a row with the same status form one period.
+    """
+    recorded = latest_values(spark, out_root, MOMENT_SCHEMA, MOMENT_SCHEMA.names)
+    moments = recorded.groupBy("flight_id", "recorded_at").agg(F.max("status").alias("status"))
+    in_time = Window.partitionBy("flight_id").orderBy("recorded_at")
+    before = F.lag(F.struct("status")).over(in_time)
+    starts = moments.withColumn("_before", before).where(~F.struct("status").eqNullSafe(F.col("_before")))
+    return starts.select(
+        "flight_id",
+        F.row_number().over(in_time).cast("long").alias("period_no"),
+        "status",
+        F.col("recorded_at").alias("valid_from"),
+        F.lead("recorded_at").over(in_time).alias("valid_to"),
+    )
+
+
 __all__ = [
     "daily_window_aggregate",
     "daily_window_counts",
@@ -230,7 +271,9 @@ __all__ = [
     "flights_stream",
     "mart_lag",
     "read_daily_window_counts",
+    "read_status_history",
     "read_watermarked_daily_counts",
+    "status_history",
     "status_mart",
     "watermarked_daily_counts",
     "watermarked_partials",

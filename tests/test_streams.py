@@ -229,22 +229,52 @@ def test_ingest_from_a_landing_folder_restarts_without_repeats(spark, base):
     assert [tuple(r)[1:] for r in L.quarantine_report(spark, paths["quarantine"]).collect()] == [(f"{root}2024-01-16/c.csv", 2, 1, 3)]
 
 
-def test_days_keep_two_snapshots_however_many_batches_touch_them(spark, base):
-    from tarmac.sinks.upsert import PART, latest_values, merge_changes
+def test_change_log_writes_only_changes_and_is_read_from_few_folders(spark, base, monkeypatch):
+    from tarmac.sinks import upsert
 
+    monkeypatch.setattr(upsert, "FAN_IN", 3)
     out = os.path.join(base, "out")
-    keys, day = ["airport", "status"], F.col("day")
+    keys, day = ["day", "airport", "status"], F.col("day")
     days = [dt.date(2025, 2, 14), dt.date(2025, 2, 15)]
     want = {}
-    for epoch in range(7):
-        changed = [(days[epoch % 2], None if epoch == 4 else f"A{epoch % 3}", None, epoch), (days[0], "hub", "ok", 10 * epoch)]
+    for epoch in range(11):
+        changed = [(days[epoch % 2], None if epoch == 4 else f"A{epoch}", None, epoch), (days[0], "hub", "ok", 10 * epoch)]
+        changed = changed if epoch != 6 else []
         want |= {row[:3]: row[3] for row in changed}
         batch = spark.createDataFrame(changed, "day date, airport string, status string, cnt long")
-        for _ in range(2 if epoch in (3, 6) else 1):  # some micro-batches are replayed after a failure
-            assert merge_changes(batch, out, epoch, day, keys) == sorted({row[0] for row in changed})
-        got = latest_values(spark, out, batch.schema).collect()
+        for _ in range(2 if epoch in (3, 8) else 1):  # some micro-batches are replayed after a failure
+            upsert.write_changes(batch, out, epoch, day, keys)
+            assert upsert.changed_days(spark, out, epoch) == sorted({row[0] for row in changed})
+        if (epoch + 1) % 3:
+            assert spark.read.parquet(f"{out}/epoch={epoch}").count() == len(changed)
+        got = upsert.latest_values(spark, out, batch.schema, keys).collect()
         assert len(got) == len(want) and {tuple(r)[:3]: r["cnt"] for r in got} == want
-    assert merge_changes(batch.limit(0), out, 7, day, keys) == []
-    assert {r["day"] for r in latest_values(spark, out, batch.schema, days[1:]).collect()} == {days[1]}
-    for d in days:
-        assert len([p for p in os.listdir(os.path.join(out, f"{PART}={d.isoformat()}")) if p.startswith("slot=")]) == 2
+    assert [f.rpartition("=")[2] for f in upsert._folders(out, 10)] == ["10", "9", "8"]
+    assert {r["day"] for r in upsert.latest_values(spark, out, batch.schema, keys, days[1:]).collect()} == {days[1]}
+    os.makedirs(f"{out}/epoch=11")  # a micro-batch that failed before its folder was complete
+    assert upsert.latest_values(spark, out, batch.schema, keys).count() == len(want)
+
+
+def test_status_history_is_the_same_in_any_order_of_arrival(spark, base):
+    from tarmac.sources.tables import FLIGHT_SCHEMA
+    from tarmac.streaming import flights as S
+
+    def moment(hour):
+        return dt.datetime(2025, 2, 14, hour, tzinfo=dt.timezone.utc)
+
+    # Made-up flights for the test: repeated moments, a null status and rows that arrive late.
+    seen = [(1, 9, "Delayed"), (1, 5, "Scheduled"), (2, 5, None), (1, 7, "Scheduled"), (1, 9, "Arrived"), (1, 6, "Delayed"), (2, 6, None), (2, 7, "Arrived"), (1, 5, "Scheduled")]
+    want = {
+        (1, 1, "Scheduled", 5, 6), (1, 2, "Delayed", 6, 7), (1, 3, "Scheduled", 7, 9), (1, 4, "Delayed", 9, None),
+        (2, 1, None, 5, 7), (2, 2, "Arrived", 7, None),
+    }
+    for name, rows in (("forward", seen), ("backward", seen[::-1])):
+        for part in range(0, len(rows), 3):
+            slice_ = spark.createDataFrame([(i, moment(h), s) for i, h, s in rows[part : part + 3]], "flight_id long, recorded_at timestamp, status string")
+            spark.createDataFrame([], FLIGHT_SCHEMA).unionByName(slice_, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(f"{base}/{name}/source")
+            query = S.status_history(S.flights_stream(spark, f"{base}/{name}/source"), f"{base}/{name}/out", f"{base}/{name}/state")
+            query.awaitTermination()
+            assert query.exception() is None
+        got = S.read_status_history(spark, f"{base}/{name}/out")
+        hours = got.select("flight_id", "period_no", "status", F.hour("valid_from"), F.hour("valid_to"))
+        assert sorted(map(tuple, hours.collect()), key=str) == sorted(want, key=str)
