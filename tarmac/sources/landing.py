@@ -19,8 +19,8 @@ functions (no Python in the row path):
   literal text instead of swallowing the rest of the file.
 
 One object is parsed by one task.  Objects are the producer's upload unit
-(several small files a day), so work spreads over objects; a single huge
-object cannot be split, because quote state is only known from its start.
+(several small files a day), so work spreads over objects.  A single huge file
+is parsed in blocks by :mod:`tarmac.sources.large_files`.
 """
 
 from __future__ import annotations
@@ -70,9 +70,9 @@ NULL_TOKENS = (
 # closing quote kept) or an unquoted run up to the next comma or line end.
 # Possessive quantifiers keep the Java regex engine from backtracking, so
 # the cost is linear in the body length.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RUN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf"(?:{_QUOTED}{_RUN}|{_RUN})"
+QUOTED = r'"(?:[^"]++|"")*+"'
+UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf"(?:{QUOTED}{UNQUOTED}|{UNQUOTED})"
 # A line: fields separated by commas, ended by a line break or the body's end.
 _LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 # Fields of one line with a comma appended: each match consumes its comma.
@@ -202,7 +202,7 @@ def null_if_token(value: Column) -> Column:
     return F.when(~value.isin(*NULL_TOKENS), value)
 
 
-def _unique_names(names: Column) -> Column:
+def unique_names(names: Column) -> Column:
     """Repeated header names get the first free of ``.1``, ``.2``... so every name is a distinct map key."""
 
     def rename(taken: Column, x: Column) -> Column:
@@ -264,7 +264,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     widest = F.coalesce(F.array_max(F.transform("rows", lambda r: F.size(r))), F.lit(0))
     return (
-        parsed.withColumn("columns", _unique_names(F.col("header")))
+        parsed.withColumn("columns", unique_names(F.col("header")))
         .withColumn("records", F.size("rows").cast("long"))
         .withColumn("has_overlong_row", widest > F.size("header"))
     )
