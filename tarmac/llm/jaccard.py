@@ -53,7 +53,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles in text.shingle_sets(batch["text"]):
             sizes.append(len(shingles))
             classes.append(np.bitwise_xor.reduce(text.mix(shingles)) + np.uint64(len(shingles)))
-            samples.append(shingles[:SAMPLE].view(np.int64))
+            samples.append(shingles[:SAMPLE].view(np.int64).copy())  # a view would keep the whole set in memory
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in samples])]).astype(np.int32)
         values = np.concatenate(samples) if samples else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(

@@ -43,7 +43,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAP
         encode = word_ids(tokenizer)
         for batch in batches:
             row = 0
-            for texts in balanced(batch["text"]):
+            for texts in balanced(batch["text"], 1 << 18):
                 owners, rows, ids = [], [], []
                 for found in encode(texts):
                     whole = np.append(found, np.uint32(end_id)).astype("<u4")

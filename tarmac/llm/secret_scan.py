@@ -9,6 +9,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -95,7 +96,7 @@ def _automaton(rules: tuple[Rule, ...]) -> Automaton:
 def find(texts: pa.Array, rules: tuple[Rule, ...] = RULES) -> Iterator[list[tuple[str, int, int]]]:
     """For each text its spans ``kind, start, end`` in characters, by start, then in the rules' order."""
     automaton = _automaton(rules)
-    for _, data, offsets in text.blocks(texts, 8 << 20):
+    for _, data, offsets in text.blocks(texts, 2 << 20):
         found: list[list[tuple[str, int, int]]] = [[] for _ in offsets[1:]]
         begins, ends = automaton.find(data, offsets)
         if len(begins):
@@ -133,18 +134,18 @@ def redacted(column: str, mask: str = "[secret]", rules: tuple[Rule, ...] = RULE
 
     @arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
-        rows = []
-        for value, spans in zip(texts, find(texts, rules)):
-            value, end = value.as_py(), 0
+        changed, values = np.zeros(len(texts), bool), []
+        for row, spans in enumerate(find(texts, rules)):
             if spans:
-                pieces = []
+                value, end, pieces = texts[row].as_py(), 0, []
                 for _, start, stop in spans:
                     if start >= end:
                         pieces += [value[end:start], mask]
                     end = max(end, stop)
-                value = "".join([*pieces, value[end:]])
-            rows.append(value)
-        return pa.array(rows, pa.string())
+                changed[row] = True
+                values.append("".join([*pieces, value[end:]]))
+        # Texts without secrets stay as they are, outside Python's memory.
+        return pc.replace_with_mask(texts, pa.array(changed), pa.array(values, texts.type))
 
     return masked(F.col(column).cast("string"))
 

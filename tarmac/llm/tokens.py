@@ -27,12 +27,12 @@ REMEMBERED = 600_000
 class Remembered(dict):
     """Encoded parts of texts; ``learn`` encodes those that are new, in one batch."""
 
-    def __init__(self, encode: Callable[[list[str]], list]):
+    def __init__(self, encode: Callable[[list[str]], list], most: int = REMEMBERED):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
     def learn(self, parts: set[str]) -> None:
-        if len(self) > REMEMBERED:
+        if len(self) > self.most:
             self.clear()
         new = [p for p in parts if p not in self]
         self.update(zip(new, self.encode(new)))
@@ -131,8 +131,6 @@ def word_ids(path: str) -> Callable[[list[str]], list[np.ndarray]]:
         result |= zip(rest, (ids.tobytes() for ids in encode(rest)))
         return [result[w] for w in words]
 
-    stems = Remembered(encode_words)
-
     def stem(word: str) -> tuple[str, str]:
         """The word in the case that the tokenizer sees, and a last comma or full stop, which it separates."""
         if one_case and word.isascii() and "<" not in word:
@@ -140,11 +138,13 @@ def word_ids(path: str) -> Callable[[list[str]], list[np.ndarray]]:
         return (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].lower().isalpha() else (word, "")
 
     def encode_parts(parts: list[str]) -> list[bytes]:
+        """Each stem is its own stem, so ``known`` holds stems and parts alike."""
         halves = [stem(p) for p in parts]
-        stems.learn({h for pair in halves for h in pair})
-        return [stems[a] + stems[b] for a, b in halves]
+        new = list({h for pair in halves for h in pair if h not in known})
+        known.update(zip(new, encode_words(new)))
+        return [known[a] + known[b] for a, b in halves]
 
-    known = Remembered(encode_parts)
+    known = Remembered(encode_parts, 1_000_000)
 
     def ids(texts: list[str]) -> list[np.ndarray]:
         parts = [t.replace("\n", " ").split(" ") for t in texts]
