@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -31,7 +32,7 @@ class Remembered(dict):
         super().__init__()
         self.encode, self.most = encode, most
 
-    def learn(self, parts: set[str]) -> None:
+    def learn(self, parts: Iterable[str]) -> None:
         if len(self) > self.most:
             self.clear()
         new = [p for p in parts if p not in self]
@@ -100,11 +101,18 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     return token_counts(spark.read.parquet(f"{tables}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+# Marks that many tokenizers separate from a word before them. Apostrophes may belong to it; < and | may begin a special token.
+_MARKS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
+# Latin, Greek and Cyrillic letters that stay letters when normalized; others can end in an accent, which joins the marks.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԯ"
+
+
 @cache
 def word_ids(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from texts to their ids under a ``tokenizers`` file, without added special tokens.
 
-    Where the tokenizer drops white space, words are encoded apart from each other.
+    Where the tokenizer drops white space, words are encoded apart from each other,
+    and each distinct word of a call is looked up once.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -115,6 +123,8 @@ def word_ids(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     if len(blank) or apart.tolist() != [*one, *other, *encode(["c"])[0]]:
         return encode
     one_case = upper.tolist() == one.tolist()
+    marks = "".join(m for m in _MARKS if encode(["a" + m])[0].tolist() == [*one, *encode([m])[0]])
+    marked = rf"([{_LETTERS}])([{re.escape(marks)}]+)( |$)" if marks else None
 
     def encode_words(words: list[str]) -> list[bytes]:
         """Letters-only words go in one text; each of them is one word of the encoding."""
@@ -131,24 +141,28 @@ def word_ids(path: str) -> Callable[[list[str]], list[np.ndarray]]:
         result |= zip(rest, (ids.tobytes() for ids in encode(rest)))
         return [result[w] for w in words]
 
-    def stem(word: str) -> tuple[str, str]:
-        """The word in the case that the tokenizer sees, and a last comma or full stop, which it separates."""
-        if one_case and word.isascii() and "<" not in word:
-            word = word.lower()
-        return (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].lower().isalpha() else (word, "")
-
-    def encode_parts(parts: list[str]) -> list[bytes]:
-        """Each stem is its own stem, so ``known`` holds stems and parts alike."""
-        halves = [stem(p) for p in parts]
-        new = list({h for pair in halves for h in pair if h not in known})
-        known.update(zip(new, encode_words(new)))
-        return [known[a] + known[b] for a, b in halves]
+    known = Remembered(encode_words, 1_000_000)
 
-    known = Remembered(encode_parts, 1_000_000)
+    def words_of(texts: list[str]) -> pa.ListArray:
+        """The texts' words, marks at their ends apart."""
+        spaced = pc.replace_substring(pa.array(texts, pa.string()), "\n", " ")
+        return pc.split_pattern(pc.replace_substring_regex(spaced, marked, r"\1 \2\3") if marked else spaced, " ")
 
     def ids(texts: list[str]) -> list[np.ndarray]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        known.learn(set().union(*parts))
-        return [np.frombuffer(b"".join(map(known.__getitem__, p)), np.uint32) for p in parts]
+        if not texts:
+            return []
+        parts = words_of(texts)
+        words = parts.flatten()
+        if one_case:
+            # Special tokens are found by their case, and other letters' case can decide how accents join them.
+            plain = pc.and_not(pc.string_is_ascii(words), pc.match_substring(words, "<"))
+            words = pc.if_else(plain, pc.ascii_lower(words), words)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known.learn(distinct)
+        found = pa.array([known[w] for w in distinct], pa.large_binary()).take(words.indices)
+        _, offsets, every = found.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[parts.offsets.to_numpy()] // 4
+        return np.split(np.frombuffer(every, np.uint32, bounds[-1]), bounds[1:-1])
 
     return ids

@@ -54,6 +54,17 @@ def test_word_ids_equal_the_library_on_whole_texts(name):
     assert [a.tolist() for a in tokens.word_ids(path)(texts)] == [model.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_word_ids_of_marks_after_letters_of_any_script(name):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    # Normalizing splits some letters, such as U+0958, into a letter and an accent.
+    texts = [f"{letter}{mark} b{letter}{mark}" for letter in "aÉßİΣжא語\u0958\u095b\ufb2a" for mark in (",", ".", "?!", "***", "'", "'s", "<", "|>")]
+    model = Tokenizer.from_file(path)
+    assert [a.tolist() for a in tokens.word_ids(path)(texts)] == [model.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def plain_quality(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
