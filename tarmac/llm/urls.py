@@ -11,7 +11,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.session import materialize
+from tarmac.session import fresh_checkpoint, materialize
 
 NGRAM, FEATURES = 3, 1 << 12
 #: The labelled table has at most this many URLs.
@@ -68,7 +68,10 @@ def train(labelled: DataFrame) -> PipelineModel | None:
         return None
     hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
     model = LogisticRegression(labelCol="blocked", maxIter=30, regParam=0.01).fit(hashed.transform(_grams(labelled)))
-    return PipelineModel([hashed, model])
+    # A fitted model holds the session, which can't be sent to tasks once a query has observed metrics; a stored one doesn't.
+    folder = fresh_checkpoint(labelled.sparkSession, "url_model")
+    PipelineModel([hashed, model]).write().save(folder)
+    return PipelineModel.load(folder)
 
 
 def labelled_by_rules(urls: DataFrame, rules: Sequence[Rule] = RULES, rows: int = TRAIN_ROWS) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
-from tarmac.llm import quality, secret_scan, tokens, toxicity
+from tarmac.llm import quality, secret_scan, tokens, toxicity, urls
 from tarmac.llm.automaton import Automaton
 from tarmac.llm.gated_network import Network
 
@@ -203,3 +203,15 @@ def test_toxicity_of_odd_texts_and_without_labels(odd):
 def test_toxicity_without_labelled_rows(spark, odd):
     scorer = toxicity.fit(odd.select("doc_id", "text").withColumn("toxic", F.lit(1)).limit(0))
     assert all(s < 0.3 for s in scorer.score(pa.array(ODD)))
+
+
+def test_url_verdicts_in_a_session_that_observed_metrics(spark):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    pages = [(1, "http://a.net/x"), (2, "http://b.org/fr/y"), (3, "http://c.com/z")]
+    got = urls.verdicts(spark.createDataFrame(pages, "page_id int, url string")).collect()
+    assert {r["page_id"]: r["rule"] for r in got} == {1: "net/", 2: "org/fr/", 3: None}
