@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.core import broadcast_if_small
+from tarmac.operators.core import broadcast_if_small, without_documents
 from tarmac.session import materialize
 
 SPAN, GRAM = 10, 5
@@ -98,9 +98,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that hold a benchmark passage; all columns and other rows stay."""
     found = materialize(contamination(docs, benchmark, id_col, text_col).select("doc_id", "text_key"), "contaminated")
-    found = broadcast_if_small(found, _BROADCAST_ROWS, _BROADCAST_BYTES)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"))
-    return rows.join(found, _same(rows, found), "left_anti").select("row.*")
+    return without_documents(docs, found, id_col, text_col, _BROADCAST_ROWS, _BROADCAST_BYTES)
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:

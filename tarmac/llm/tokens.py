@@ -141,7 +141,7 @@ def word_ids(path: str) -> Callable[[list[str]], list[np.ndarray]]:
         result |= zip(rest, (ids.tobytes() for ids in encode(rest)))
         return [result[w] for w in words]
 
-    known = Remembered(encode_words, 1_000_000)
+    known = Remembered(encode_words, 400_000)
 
     def words_of(texts: list[str]) -> pa.ListArray:
         """The texts' words, marks at their ends apart."""

@@ -19,6 +19,8 @@ from pyspark.sql.functions import arrow_udf
 
 from tarmac.llm import text
 from tarmac.llm.gated_network import Adam, Network, _sigmoid
+from tarmac.operators.core import without_documents
+from tarmac.session import materialize
 
 WINDOW, STRIDE = 32, 16
 #: The training sample: at most this many labelled texts, each of at most this many bytes.
@@ -112,8 +114,9 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, seed: int = 1)
     read = []
     for i, (value, label) in enumerate(zip(texts, labels)):
         data = np.frombuffer((value.as_py() or "").encode(), np.uint8)
-        read.append(_read(data, np.array([0, len(data)])))
-        for kept, seen in zip(counts, (read[-1][0], read[-1][2])):
+        buckets, spans, triples, _ = _read(data, np.array([0, len(data)]))
+        read.append((buckets.astype(np.int32), spans.astype(np.int32), triples))  # all texts' are held at once
+        for kept, seen in zip(counts, (buckets, triples)):
             kept[fold[i], label, np.unique(seen)] += 1
         totals[fold[i], label] += 1
     whole = [_leaning(c.sum(axis=0), totals.sum(axis=0), s) for c, s in zip(counts, (2, 20))]
@@ -127,7 +130,8 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, seed: int = 1)
         words, chars = (_leaning(c.sum(axis=0) - c[f], totals.sum(axis=0) - totals[f], s) for c, s in zip(counts, (2, 20)))
         chars[0] = 0
         for i in np.flatnonzero(fold == f):
-            vectors[i] = _vectors(words, chars, *read[i][:3])
+            vectors[i] = _vectors(words, chars, *read[i])
+            read[i] = None
     places = np.concatenate([[0], np.cumsum([len(v) for v in vectors])])
     starts, owners = _windows(places)
     vectors = np.concatenate(vectors)
@@ -181,6 +185,17 @@ def toxicity(scorer: Scorer, column: str) -> F.Column:
     return scored(F.col(column).cast("string"))
 
 
+def without_toxic(docs: DataFrame, scorer: Scorer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without those that score ``REJECTED_FROM`` or more; all columns and other rows stay.
+
+    Only the rejected documents' ids are stored.  Scores are worked out for that
+    table, so texts reach Python in small batches, whatever reads the result.
+    """
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), toxicity(scorer, text_col).alias("score"))
+    rejected = materialize(rows.where(F.col("score") >= REJECTED_FROM).select("doc_id", "text_key"), "toxic_documents")
+    return without_documents(docs, rejected, id_col, text_col)
+
+
 def held_out(id_col: str = "doc_id") -> F.Column:
     """Whether a document is kept from training, by its id alone."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
